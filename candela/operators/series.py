@@ -162,8 +162,15 @@ def lag_training_set(df: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
     return out.dropna(subset=feats + ["fut_ret"])
 
 
-def extended_training_set(df: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
-    """Extended features and labels with every incomplete row dropped."""
-    return (df.transform(extended_features, lags)
-              .transform(add_direction_label)
-              .dropna())
+def extended_training_set(df: DataFrame, lags: int = DEFAULT_LAGS,
+                          with_next_ts: bool = False) -> DataFrame:
+    """Extended features and labels with every incomplete row dropped.
+
+    ``with_next_ts`` adds the time of the symbol's next candle. It is NULL only
+    on a series' last row, which has no fut_ret and is dropped anyway, so the
+    column never changes which rows are kept.
+    """
+    out = df.transform(extended_features, lags).transform(add_direction_label)
+    if with_next_ts:
+        out = out.withColumn("next_ts", F.lead(TS).over(series_window()))
+    return out.dropna()

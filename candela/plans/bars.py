@@ -189,16 +189,20 @@ l AS (SELECT symbol, ts, lead(close) {W} / nullif(close, 0) - 1 AS fut_ret FROM
 SELECT symbol, ts, fut_ret, CAST(CASE WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y FROM l"""
 
 
-def lag_training_set_sql(source: str = "candles", lags: int = 5) -> str:
+def lag_rows_ctes(source: str = "candles", lags: int = 5) -> str:
+    """CTEs ending in ``lag_rows``: complete lag training rows over ``source``."""
     names = lag_names(lags)
     complete = " AND ".join(f"{c} IS NOT NULL" for c in names + ["fut_ret"])
-    return f"""{lag_features_ctes(source, lags)[1:]}
-SELECT {_CANDLE_SELECT}, {", ".join(names)}, fut_ret,
-       CAST(CASE WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y
-FROM lagged WHERE {complete}"""
+    return f"""{lag_features_ctes(source, lags)[1:]},
+lag_rows AS (
+  SELECT {_CANDLE_SELECT}, {", ".join(names)}, fut_ret,
+         CAST(CASE WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y
+  FROM lagged WHERE {complete}
+)"""
 
 
-LAG_TRAINING_SET_SQL = f"""WITH {CANDLES_CTE}, {lag_training_set_sql()}"""
+LAG_TRAINING_SET_SQL = f"""WITH {CANDLES_CTE}, {lag_rows_ctes()}
+SELECT * FROM lag_rows"""
 
 SYMBOL_MEDIANS_SQL = f"""WITH {CANDLES_CTE}
 SELECT symbol, count(*) AS n_bars, CAST(median(volume) AS DOUBLE) AS median_volume,
@@ -215,7 +219,8 @@ SELECT {_CANDLE_SELECT} FROM candles WHERE symbol IN (SELECT symbol FROM liquid)
 
 LIQUID_RTH_LAG_SET_SQL = f"""WITH {CANDLES_CTE}, {_LIQUID_CTE},
 src AS (SELECT * FROM candles WHERE symbol IN (SELECT symbol FROM liquid) AND {RTH_PREDICATE}),
-{lag_training_set_sql("src")}"""
+{lag_rows_ctes("src")}
+SELECT * FROM lag_rows"""
 
 
 def extended_features_sql(source: str = "candles", lags: int = 5) -> str:
