@@ -26,31 +26,31 @@ def rolling(rows: int) -> str:
 RUNNING = "OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 
 
-def lag_features_ctes(source: str = "candles", lags: int = 5) -> str:
-    """CTEs ``base`` and ``lagged`` computing the 4L lag features over ``source``."""
+def lag_features_ctes(source: str = "candles", lags: int = 5, prefix: str = "") -> str:
+    """CTEs ``{prefix}base`` and ``{prefix}lagged``: the 4L lag features over ``source``."""
     lag_cols = ",\n    ".join(
         [f"lag(ret, {k}) {W} AS ret_lag{k}" for k in range(1, lags + 1)]
         + [f"lag(hl_range, {k}) {W} AS range_lag{k}" for k in range(1, lags + 1)]
         + [f"lag(volume, {k}) {W} AS vol_lag{k}" for k in range(1, lags + 1)]
         + [f"lag(volz, {k}) {W} AS volz_lag{k}" for k in range(1, lags + 1)])
     return f"""
-filled AS (
+{prefix}filled AS (
   SELECT *, last_value(close IGNORE NULLS) {RUNNING} AS cc,
          CASE WHEN count(volume) {rolling(60)} >= 10 THEN avg(volume) {rolling(60)} END AS vm,
          CASE WHEN count(volume) {rolling(60)} >= 10 THEN stddev_samp(volume) {rolling(60)} END AS vs
   FROM {source}
 ),
-base AS (
+{prefix}base AS (
   SELECT *, cc / nullif(lag(cc) {W}, 0) - 1 AS ret,
          (high - low) / nullif(close, 0) AS hl_range,
          (volume - vm) / nullif(vs, 0) AS volz
-  FROM filled
+  FROM {prefix}filled
 ),
-lagged AS (
+{prefix}lagged AS (
   SELECT *,
     {lag_cols},
     lead(close) {W} / nullif(close, 0) - 1 AS fut_ret
-  FROM base
+  FROM {prefix}base
 )"""
 
 

@@ -17,7 +17,7 @@ from candela.functions.numeric import change, ratio
 from candela.operators import metrics
 from candela.operators.dedup import latest_per_key
 from candela.plans.bars import candles
-from candela.plans.common_sql import CANDLES_CTE, RTH_PREDICATE
+from candela.plans.common_sql import CANDLES_CTE, RTH_PREDICATE, lag_features_ctes, lag_names
 from candela.session import job_dir, use_utc
 from candela.sources.tables import read_table
 
@@ -150,6 +150,33 @@ def metrics_report(spark: SparkSession, root: str, out_dir: str | None = None) -
     return spark.read.parquet(path)
 
 
+def predictions_export(spark: SparkSession, root: str, run_id: int = 1,
+                       out_dir: str | None = None) -> DataFrame:
+    """Write one run's scored holdout bars with their lag features (time first).
+
+    The lag features follow the run's settings: L = its lag count, built over
+    regular-hours candles when the run is a regular-hours run.
+    """
+    from candela.operators.series import lag_columns, lag_training_set
+    from candela.operators.filters import rth_filter
+    from candela.sources import sinks
+
+    run = runs(spark, root).where(F.col("run_id") == run_id).select("lags", "rth").first()
+    if run is None:
+        raise ValueError(f"no stored run {run_id}")
+    c = candles(spark, root)
+    rows = lag_training_set(rth_filter(c) if run.rth else c, run.lags)
+    feats = lag_columns(run.lags)
+    s = scored_bars(spark, root).where(F.col("run_id") == run_id)
+    out = s.join(rows.select("symbol", "ts", *feats), ["symbol", "ts"], "inner").select(
+        "ts", "symbol", *feats, "y", "pred", "proba", "fut_ret")
+    path = out_dir or job_dir(spark, "predictions")
+    if not sinks.write_csv_time_first(out, path):
+        return out
+    schema = out.schema
+    return sinks.read_csv(spark, path, schema)
+
+
 def score_log_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Bars a run scored more than once, with the spread of logged probabilities."""
     s = read_table(spark, root, "model_scores")
@@ -297,3 +324,18 @@ SCORE_LOG_DUPLICATES_SQL = """SELECT run_id, symbol, ts, count(DISTINCT score_id
   min(proba) AS min_proba, max(proba) AS max_proba,
   arg_max(proba, (scored_at, score_id)) AS latest_proba
 FROM model_scores GROUP BY run_id, symbol, ts HAVING count(DISTINCT score_id) > 1"""
+
+PREDICTIONS_EXPORT_SQL = f"""WITH {SCORED_CTE}, {lag_features_ctes("candles")[1:]},
+lag_all AS (SELECT *, false AS rth FROM lagged),
+rth_src AS (SELECT * FROM candles WHERE {RTH_PREDICATE}),
+{lag_features_ctes("rth_src", prefix="r")[1:]},
+lag_rth AS (SELECT *, true AS rth FROM rlagged),
+lag_rows AS (
+  SELECT * FROM (SELECT * FROM lag_all UNION ALL BY NAME SELECT * FROM lag_rth)
+  WHERE {" AND ".join(f"{c} IS NOT NULL" for c in lag_names(5) + ["fut_ret"])}
+)
+SELECT s.ts, s.symbol, {", ".join("l." + c for c in lag_names(5))},
+  CAST(s.y AS INTEGER) AS y, CAST(s.pred AS INTEGER) AS pred, s.proba, s.fut_ret
+FROM scored s JOIN model_runs r ON r.run_id = s.run_id
+JOIN lag_rows l ON l.symbol = s.symbol AND l.ts = s.ts AND l.rth = r.rth
+WHERE s.run_id = 1"""

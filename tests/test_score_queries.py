@@ -18,6 +18,7 @@ CASES = [
     (scores.report, scores.METRICS_REPORT_SQL),
     (scores.metrics_report, scores.METRICS_REPORT_SQL),
     (scores.score_log_duplicates, scores.SCORE_LOG_DUPLICATES_SQL),
+    (scores.predictions_export, scores.PREDICTIONS_EXPORT_SQL),
 ]
 
 
