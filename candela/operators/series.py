@@ -8,12 +8,20 @@ stack on that sort. Base series are computed once and lagged afterwards.
 
 Scale: the input is de-duplicated to one row per symbol and minute first, so
 one symbol's series is bounded by the minutes in the queried range (about
-527,000 a year) however many copies were delivered; the window operator
-streams through it with a bounded buffer for ROWS frames.
+527,000 a year) however many copies were delivered. For long histories or a
+dominant symbol, :func:`chunked` runs the same features over fixed-size row
+chunks of each series, each chunk carrying the rows before it that its
+frames reach, so no task holds a whole symbol.
+
+Every feature takes a :class:`Layout`: the window partition keys and,
+for chunks, the column that carries the last close from before the chunk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,20 +36,37 @@ VOLUME_MIN_COUNT = 10    # non-null volumes needed for them
 RVOL_FRAME = 20          # rows in the relative-volume mean
 BURSTS = (3, 5)          # multi-bar return horizons
 LAG_FAMILIES = ("ret", "range", "vol", "volz")
+DEFAULT_CHUNK_ROWS = 100_000
+# Helper columns that :func:`chunked` adds around a build.
+CHUNK_COLUMNS = ("_chunk", "_mine", "_carry")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a series is split into window partitions.
+
+    ``by``: partition keys (a symbol, or a symbol and a row chunk).
+    ``carry``: column with the last non-null close before the partition's
+    first row, for closes carried forward across partitions.
+    """
+    by: tuple[str, ...] = (SYMBOL,)
+    carry: str | None = None
+
+
+WHOLE = Layout()
 
 
-def series_window(partition: str = SYMBOL, order: str = TS):
-    return Window.partitionBy(partition).orderBy(order)
+def series_window(layout: Layout = WHOLE):
+    return Window.partitionBy(*layout.by).orderBy(TS)
 
 
-def trailing(rows: int, partition: str = SYMBOL, order: str = TS):
+def trailing(rows: int, layout: Layout = WHOLE):
     """Frame of the current row and the ``rows - 1`` rows before it."""
-    return series_window(partition, order).rowsBetween(-(rows - 1), Window.currentRow)
+    return series_window(layout).rowsBetween(-(rows - 1), Window.currentRow)
 
 
-def running(partition: str = SYMBOL, order: str = TS):
-    return series_window(partition, order).rowsBetween(Window.unboundedPreceding,
-                                                       Window.currentRow)
+def running(layout: Layout = WHOLE):
+    return series_window(layout).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def lag_columns(lags: int = DEFAULT_LAGS) -> list[str]:
@@ -49,20 +74,22 @@ def lag_columns(lags: int = DEFAULT_LAGS) -> list[str]:
     return [f"{fam}_lag{k}" for fam in LAG_FAMILIES for k in range(1, lags + 1)]
 
 
-def carried_close(close: str = "close") -> Column:
+def carried_close(layout: Layout = WHOLE, close: str = "close") -> Column:
     """Latest non-null close at or before the row; NULL before the first."""
-    return F.last(F.col(close), ignorenulls=True).over(running())
+    inside = F.last(F.col(close), ignorenulls=True).over(running(layout))
+    return F.coalesce(inside, F.col(layout.carry)) if layout.carry else inside
 
 
 def _drop_temp(df: DataFrame, *names: str) -> DataFrame:
     return df.drop(*names)
 
 
-def add_bar_return(df: DataFrame, out: str = "ret", fill_missing: bool = True) -> DataFrame:
+def add_bar_return(df: DataFrame, out: str = "ret", fill_missing: bool = True,
+                   layout: Layout = WHOLE) -> DataFrame:
     """Close-to-close return over the previous row, closes carried forward."""
-    w = series_window()
+    w = series_window(layout)
     c = "_s_c"
-    df = df.withColumn(c, carried_close() if fill_missing else F.col("close"))
+    df = df.withColumn(c, carried_close(layout) if fill_missing else F.col("close"))
     df = df.withColumn(out, change(F.col(c), F.lag(c, 1).over(w)))
     return _drop_temp(df, c)
 
@@ -79,98 +106,169 @@ def add_candle_structure(df: DataFrame) -> DataFrame:
 
 def add_rolling_volume(df: DataFrame, frame: int = VOLUME_FRAME,
                        min_count: int = VOLUME_MIN_COUNT,
-                       mean: str = "vol_mean", std: str = "vol_std") -> DataFrame:
+                       mean: str = "vol_mean", std: str = "vol_std",
+                       layout: Layout = WHOLE) -> DataFrame:
     """Trailing mean and sample deviation of volume, NULL below ``min_count``."""
-    w = trailing(frame)
+    w = trailing(frame, layout)
     enough = F.count("volume").over(w) >= min_count
     return df.withColumns({mean: F.when(enough, F.avg("volume").over(w)),
                            std: F.when(enough, F.stddev_samp("volume").over(w))})
 
 
 def add_volume_zscore(df: DataFrame, out: str = "volz", frame: int = VOLUME_FRAME,
-                      min_count: int = VOLUME_MIN_COUNT) -> DataFrame:
+                      min_count: int = VOLUME_MIN_COUNT, layout: Layout = WHOLE) -> DataFrame:
     """(volume - rolling mean) / rolling deviation; NULL for constant volume."""
-    df = add_rolling_volume(df, frame, min_count, "_s_vm", "_s_vs")
+    df = add_rolling_volume(df, frame, min_count, "_s_vm", "_s_vs", layout)
     df = df.withColumn(out, ratio(F.col("volume") - F.col("_s_vm"), F.col("_s_vs")))
     return _drop_temp(df, "_s_vm", "_s_vs")
 
 
-def add_lag_features(df: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
+def add_lag_features(df: DataFrame, lags: int = DEFAULT_LAGS, layout: Layout = WHOLE) -> DataFrame:
     """ret, range, vol and volz of the 1..L previous rows; no lag 0."""
-    w = series_window()
-    df = add_bar_return(df, "_s_ret")
+    w = series_window(layout)
+    df = add_bar_return(df, "_s_ret", layout=layout)
     df = add_hl_range(df, "_s_range")
-    df = add_volume_zscore(df, "_s_volz")
+    df = add_volume_zscore(df, "_s_volz", layout=layout)
     base = {"ret": "_s_ret", "range": "_s_range", "vol": "volume", "volz": "_s_volz"}
     df = df.withColumns({f"{fam}_lag{k}": F.lag(base[fam], k).over(w)
                          for fam in LAG_FAMILIES for k in range(1, lags + 1)})
     return _drop_temp(df, "_s_ret", "_s_range", "_s_volz")
 
 
-def add_direction_label(df: DataFrame) -> DataFrame:
+def add_direction_label(df: DataFrame, layout: Layout = WHOLE) -> DataFrame:
     """fut_ret: next row's close / close - 1, no carrying; y = fut_ret > 0."""
-    w = series_window()
+    w = series_window(layout)
     df = df.withColumn("fut_ret", change(F.lead("close", 1).over(w), F.col("close")))
     return df.withColumn("y", F.when(F.col("fut_ret") > 0, 1).otherwise(0).cast("int"))
 
 
-def add_return_bursts(df: DataFrame, horizons=BURSTS) -> DataFrame:
+def add_return_bursts(df: DataFrame, horizons=BURSTS, layout: Layout = WHOLE) -> DataFrame:
     """burstN: carried close over the carried close N rows earlier, minus 1."""
-    w = series_window()
-    df = df.withColumn("_s_c", carried_close())
+    w = series_window(layout)
+    df = df.withColumn("_s_c", carried_close(layout))
     df = df.withColumns({f"burst{n}": change(F.col("_s_c"), F.lag("_s_c", n).over(w))
                          for n in horizons})
     return _drop_temp(df, "_s_c")
 
 
-def add_relative_volume(df: DataFrame, frame: int = RVOL_FRAME, out: str = "rvol20") -> DataFrame:
+def add_relative_volume(df: DataFrame, frame: int = RVOL_FRAME, out: str = "rvol20",
+                        layout: Layout = WHOLE) -> DataFrame:
     """volume over the mean of the last ``frame`` volumes, all present."""
-    w = trailing(frame)
+    w = trailing(frame, layout)
     full = F.count("volume").over(w) == frame
     return df.withColumn(out, F.when(full, ratio(F.col("volume"), F.avg("volume").over(w))))
 
 
-def add_intraday_pct(df: DataFrame) -> DataFrame:
-    """date (UTC), day_open (first non-null open that day) and close/day_open - 1."""
+def add_day_open(df: DataFrame) -> DataFrame:
+    """date (UTC) and day_open, the first non-null open of the symbol's day."""
     df = df.withColumn("date", utc_date(TS))
     day = (Window.partitionBy(SYMBOL, "date").orderBy(TS)
            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    df = df.withColumn("day_open", F.first("open", ignorenulls=True).over(day))
+    return df.withColumn("day_open", F.first("open", ignorenulls=True).over(day))
+
+
+def add_intraday_pct(df: DataFrame) -> DataFrame:
+    """date (UTC), day_open (first non-null open that day) and close/day_open - 1."""
+    if "day_open" not in df.columns:
+        df = add_day_open(df)
     return df.withColumn("intraday_pct", change(F.col("close"), F.col("day_open")))
 
 
-def extended_features(df: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
+def extended_features(df: DataFrame, lags: int = DEFAULT_LAGS, layout: Layout = WHOLE) -> DataFrame:
     """Candles plus day-open return, lags, candle shape, bursts and relative volume.
 
     Drops no row. Series windows run before the day window so the plan keeps
     a single shuffle by symbol.
     """
-    base = df.columns
-    out = (df.transform(add_lag_features, lags)
-             .transform(add_return_bursts)
-             .transform(add_relative_volume)
+    base = [c for c in df.columns if c not in ("date", "day_open")]
+    out = (df.transform(add_lag_features, lags, layout)
+             .transform(add_return_bursts, layout=layout)
+             .transform(add_relative_volume, layout=layout)
              .transform(add_candle_structure)
              .transform(add_intraday_pct))
     return out.select(*base, "date", "day_open", "intraday_pct", *lag_columns(lags),
                       "body", "upper_wick", "lower_wick", "burst3", "burst5", "rvol20")
 
 
-def lag_training_set(df: DataFrame, lags: int = DEFAULT_LAGS) -> DataFrame:
+def lag_training_set(df: DataFrame, lags: int = DEFAULT_LAGS, layout: Layout = WHOLE) -> DataFrame:
     """Candles, 4L lags, fut_ret and y; rows missing a lag or fut_ret dropped."""
     feats = lag_columns(lags)
-    out = df.transform(add_lag_features, lags).transform(add_direction_label)
+    out = df.transform(add_lag_features, lags, layout).transform(add_direction_label, layout)
     return out.dropna(subset=feats + ["fut_ret"])
 
 
 def extended_training_set(df: DataFrame, lags: int = DEFAULT_LAGS,
-                          with_next_ts: bool = False) -> DataFrame:
+                          with_next_ts: bool = False, layout: Layout = WHOLE) -> DataFrame:
     """Extended features and labels with every incomplete row dropped.
 
     ``with_next_ts`` adds the time of the symbol's next candle. It is NULL only
     on a series' last row, which has no fut_ret and is dropped anyway, so the
     column never changes which rows are kept.
     """
-    out = df.transform(extended_features, lags).transform(add_direction_label)
+    out = df.transform(extended_features, lags, layout).transform(add_direction_label, layout)
     if with_next_ts:
-        out = out.withColumn("next_ts", F.lead(TS).over(series_window()))
-    return out.dropna()
+        out = out.withColumn("next_ts", F.lead(TS).over(series_window(layout)))
+    return out.dropna(subset=[c for c in out.columns if c not in CHUNK_COLUMNS])
+
+
+def lookback_rows(lags: int = DEFAULT_LAGS) -> int:
+    """Earlier rows a chunk must see: the volume frame behind the deepest lag."""
+    return max(VOLUME_FRAME - 1 + lags, RVOL_FRAME - 1, max(BURSTS), lags + 1)
+
+
+def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
+            lookback: int = lookback_rows(), chunk_rows: int = DEFAULT_CHUNK_ROWS,
+            with_day_open: bool = False) -> DataFrame:
+    """Run ``build(rows, layout)`` over fixed-size row chunks of every series.
+
+    Each row gets its position in its symbol's series from per-(symbol, day)
+    counts and their running offsets (a small table), then a chunk number
+    ``position // chunk_rows``. A chunk's partition also holds the
+    ``lookback`` rows before it and the one row after it, so ROWS frames,
+    lags and the next-bar lead see exactly what they would over the whole
+    series. The last close before each chunk comes from a per-chunk table, so
+    closes carry forward across chunk borders. ``build`` runs with
+    ``Layout(("symbol", "_chunk"), "_carry")`` and only the chunk's own rows
+    are returned. With ``with_day_open`` the day's first open is attached
+    before chunking (days may span chunks).
+    """
+    if lookback >= chunk_rows:
+        raise ValueError("chunk_rows must exceed the look-back")
+    cols = df.columns
+    day = F.to_date(TS)
+    d = df.withColumn("_day", day)
+    per_day = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
+    d = d.withColumn("_rn", F.row_number().over(per_day) - 1)
+    if with_day_open:
+        d = add_day_open(d)
+    days = d.groupBy(SYMBOL, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(SYMBOL).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    d = d.join(days.select(SYMBOL, "_day", "_start"), [SYMBOL, "_day"], "inner")
+    d = d.withColumn("_pos", F.col("_start") + F.col("_rn"))
+    d = d.withColumn("_own", F.floor(F.col("_pos") / chunk_rows).cast("long"))
+    # Last close of each chunk before and inside its trailing look-back rows.
+    edge = (F.col("_own") + 1) * chunk_rows - lookback
+    lastc = lambda cond: F.max(F.when(cond & F.col("close").isNotNull(),
+                                      F.struct("_pos", "close")))["close"]
+    chunks = d.groupBy(SYMBOL, "_own").agg(lastc(F.col("_pos") < edge).alias("_head"),
+                                           lastc(F.col("_pos") >= edge).alias("_tail"))
+    prior = Window.partitionBy(SYMBOL).orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn(
+        "_before", F.last(F.coalesce("_tail", "_head"), ignorenulls=True).over(prior))
+    # A chunk's partition starts ``lookback`` rows early, inside the previous chunk.
+    carry = chunks.select(SYMBOL, (F.col("_own") + 1).alias("_chunk"),
+                          F.coalesce("_head", "_before").alias("_carry"))
+    pos, own = F.col("_pos"), F.col("_own")
+    roles = F.array(
+        F.struct(own.alias("_chunk"), F.lit(True).alias("_mine")),
+        F.when(pos >= (own + 1) * chunk_rows - lookback,
+               F.struct((own + 1).alias("_chunk"), F.lit(False).alias("_mine"))),
+        F.when((pos == own * chunk_rows) & (own > 0),
+               F.struct((own - 1).alias("_chunk"), F.lit(False).alias("_mine"))))
+    keep = cols + (["date", "day_open"] if with_day_open else [])
+    spread = d.select(*keep, F.explode(roles).alias("_r")).where(F.col("_r").isNotNull())
+    spread = spread.select(*keep, "_r._chunk", "_r._mine")
+    spread = spread.join(carry, [SYMBOL, "_chunk"], "left")
+    out = build(spread, Layout((SYMBOL, "_chunk"), "_carry"))
+    return out.where("_mine").drop("_chunk", "_mine", "_carry")

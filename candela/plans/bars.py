@@ -13,6 +13,14 @@ from candela.session import use_utc
 from candela.sources.candles import CANDLE_COLUMNS, read_candles
 
 KEY = ["symbol", "ts"]
+# Rows per series chunk: each window task sees at most this many own rows.
+CHUNK_ROWS = series.DEFAULT_CHUNK_ROWS
+
+
+def by_chunks(df: DataFrame, build, lags: int = series.DEFAULT_LAGS,
+              day_open: bool = False) -> DataFrame:
+    """Per-symbol series features computed over row chunks of each series."""
+    return series.chunked(df, build, series.lookback_rows(lags), CHUNK_ROWS, day_open)
 
 
 def candles(spark: SparkSession, root: str) -> DataFrame:
@@ -25,6 +33,18 @@ def rth_candles(spark: SparkSession, root: str) -> DataFrame:
     return candles(spark, root).transform(filters.rth_filter)
 
 
+def lag_rows(c: DataFrame, lags: int = series.DEFAULT_LAGS) -> DataFrame:
+    """Complete lag training rows over candles ``c``, computed by series chunks."""
+    return by_chunks(c, lambda d, lay: series.lag_training_set(d, lags, lay), lags)
+
+
+def extended_rows(c: DataFrame, lags: int = series.DEFAULT_LAGS,
+                  with_next_ts: bool = False) -> DataFrame:
+    """Complete extended training rows over candles ``c``, by series chunks."""
+    return by_chunks(c, lambda d, lay: series.extended_training_set(d, lags, with_next_ts, lay),
+                     lags, day_open=True)
+
+
 def exchange_clock(spark: SparkSession, root: str) -> DataFrame:
     """New York wall time, weekday (Monday 0), minute of day and session flag."""
     c = candles(spark, root)
@@ -41,7 +61,8 @@ def intraday_pct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_return(spark: SparkSession, root: str) -> DataFrame:
-    return candles(spark, root).transform(series.add_bar_return).select(*KEY, "ret")
+    out = by_chunks(candles(spark, root), lambda d, lay: series.add_bar_return(d, layout=lay))
+    return out.select(*KEY, "ret")
 
 
 def hl_range(spark: SparkSession, root: str) -> DataFrame:
@@ -54,41 +75,48 @@ def candle_structure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rolling_volume_stats(spark: SparkSession, root: str) -> DataFrame:
-    out = candles(spark, root).transform(series.add_rolling_volume)
+    out = by_chunks(candles(spark, root),
+                    lambda d, lay: series.add_rolling_volume(d, layout=lay))
     return out.select(*KEY, "vol_mean", "vol_std")
 
 
 def volume_zscore(spark: SparkSession, root: str) -> DataFrame:
-    return candles(spark, root).transform(series.add_volume_zscore).select(*KEY, "volz")
+    out = by_chunks(candles(spark, root), lambda d, lay: series.add_volume_zscore(d, layout=lay))
+    return out.select(*KEY, "volz")
 
 
 def lag_features(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS) -> DataFrame:
-    out = candles(spark, root).transform(series.add_lag_features, lags)
+    out = by_chunks(candles(spark, root),
+                    lambda d, lay: series.add_lag_features(d, lags, lay), lags)
     return out.select(*KEY, *series.lag_columns(lags))
 
 
 def return_bursts(spark: SparkSession, root: str) -> DataFrame:
-    out = candles(spark, root).transform(series.add_return_bursts)
+    out = by_chunks(candles(spark, root), lambda d, lay: series.add_return_bursts(d, layout=lay))
     return out.select(*KEY, "burst3", "burst5")
 
 
 def relative_volume(spark: SparkSession, root: str) -> DataFrame:
-    return candles(spark, root).transform(series.add_relative_volume).select(*KEY, "rvol20")
+    out = by_chunks(candles(spark, root),
+                    lambda d, lay: series.add_relative_volume(d, layout=lay))
+    return out.select(*KEY, "rvol20")
 
 
 def direction_label(spark: SparkSession, root: str) -> DataFrame:
-    return candles(spark, root).transform(series.add_direction_label).select(*KEY, "fut_ret", "y")
+    out = by_chunks(candles(spark, root), lambda d, lay: series.add_direction_label(d, lay))
+    return out.select(*KEY, "fut_ret", "y")
 
 
 def lag_training_set(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS,
                      rth: bool = False) -> DataFrame:
     """Training rows: 4L past lags, fut_ret and y; incomplete rows dropped."""
     base = rth_candles(spark, root) if rth else candles(spark, root)
-    return series.lag_training_set(base, lags)
+    return lag_rows(base, lags)
 
 
 def extended_features(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS) -> DataFrame:
-    return series.extended_features(candles(spark, root), lags)
+    return by_chunks(candles(spark, root),
+                     lambda d, lay: series.extended_features(d, lags, lay), lags, day_open=True)
 
 
 def liquid_candles(spark: SparkSession, root: str,
@@ -102,7 +130,7 @@ def extended_training_set(spark: SparkSession, root: str, lags: int = series.DEF
                           min_price: float = filters.DEFAULT_MIN_PRICE) -> DataFrame:
     """Complete labelled rows of liquid symbols with the full feature set."""
     liquid = liquid_candles(spark, root, min_median_volume, min_price)
-    return series.extended_training_set(liquid, lags)
+    return extended_rows(liquid, lags)
 
 
 def liquid_rth_lag_set(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS,
@@ -110,7 +138,7 @@ def liquid_rth_lag_set(spark: SparkSession, root: str, lags: int = series.DEFAUL
                        min_price: float = filters.DEFAULT_MIN_PRICE) -> DataFrame:
     """Lag rows from regular-hours bars of liquid symbols (medians over all bars)."""
     liquid = liquid_candles(spark, root, min_median_volume, min_price)
-    return series.lag_training_set(filters.rth_filter(liquid), lags)
+    return lag_rows(filters.rth_filter(liquid), lags)
 
 
 def symbol_medians(spark: SparkSession, root: str) -> DataFrame:

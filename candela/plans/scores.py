@@ -157,15 +157,16 @@ def predictions_export(spark: SparkSession, root: str, run_id: int = 1,
     The lag features follow the run's settings: L = its lag count, built over
     regular-hours candles when the run is a regular-hours run.
     """
-    from candela.operators.series import lag_columns, lag_training_set
+    from candela.operators.series import lag_columns
     from candela.operators.filters import rth_filter
     from candela.sources import sinks
 
     run = runs(spark, root).where(F.col("run_id") == run_id).select("lags", "rth").first()
     if run is None:
         raise ValueError(f"no stored run {run_id}")
+    from candela.plans.bars import lag_rows
     c = candles(spark, root)
-    rows = lag_training_set(rth_filter(c) if run.rth else c, run.lags)
+    rows = lag_rows(rth_filter(c) if run.rth else c, run.lags)
     feats = lag_columns(run.lags)
     s = scored_bars(spark, root).where(F.col("run_id") == run_id)
     out = s.join(rows.select("symbol", "ts", *feats), ["symbol", "ts"], "inner").select(

@@ -30,3 +30,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
+
+
+SERIES_CASES = [c for c in CASES if c[0].__name__ in {
+    "bar_return", "rolling_volume_stats", "volume_zscore", "lag_features", "return_bursts",
+    "relative_volume", "direction_label", "lag_training_set", "liquid_rth_lag_set",
+    "extended_features", "extended_training_set"}]
+
+
+@pytest.mark.parametrize("job,sql", SERIES_CASES, ids=[c[0].__name__ for c in SERIES_CASES])
+def test_small_chunks_match_reference_sql(spark, sf001, job, sql, monkeypatch):
+    """100-row chunks put most series across many chunk borders; nothing changes."""
+    monkeypatch.setattr(bars, "CHUNK_ROWS", 100)
+    assert_same(job(spark, sf001), duck(sf001), sql)
