@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.clock import is_regular_hours, local_date
-from candela.operators.series import series_window
+from candela.operators.series import WHOLE, Layout, series_window
 from candela.sources.candles import PRICE_COLUMNS, keyed_bars
 
 
@@ -31,10 +31,17 @@ def daily_counts(candles: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def add_next_ts(df: DataFrame, layout: Layout = WHOLE) -> DataFrame:
+    return df.withColumn("_next", F.lead("ts").over(series_window(layout)))
+
+
 def label_gaps(candles: DataFrame) -> DataFrame:
-    """How often the next-bar label spans more than a minute, per symbol."""
-    nxt = F.lead("ts").over(series_window())
-    c = candles.select("symbol", "ts", nxt.alias("_next"))
+    """How often the next-bar label spans more than a minute, per symbol.
+
+    ``candles`` carries ``_next``, the next candle's time (see
+    :func:`add_next_ts`).
+    """
+    c = candles.select("symbol", "ts", "_next")
     c = c.where(F.col("_next").isNotNull()).withColumn(
         "_gap", F.unix_micros("_next") - F.unix_micros("ts"))
     return c.groupBy("symbol").agg(

@@ -9,16 +9,18 @@ regular-hours bar. Bars without a candle or a next-bar return are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.clock import is_regular_hours, utc_date
-from candela.functions.numeric import change, ratio
-from candela.operators import metrics
+from candela.functions.clock import utc_date
+from candela.functions.numeric import ratio
+from candela.operators import metrics, series
 from candela.operators.dedup import latest_per_key
-from candela.plans.bars import candles
+from candela.operators.filters import rth_filter
+from candela.plans.bars import by_chunks, candles, lag_rows
 from candela.plans.common_sql import CANDLES_CTE, RTH_PREDICATE, lag_features_ctes, lag_names
 from candela.session import job_dir, use_utc
+from candela.sources import sinks
 from candela.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -34,20 +36,13 @@ def session_labels(c: DataFrame) -> DataFrame:
 
     One row per candle with ``rth = false`` (next row of the full series) and
     one per regular-hours candle with ``rth = true`` (next regular-hours row).
-    Both windows share the shuffle by symbol.
+    Each is a chunked series job, so no task holds a whole symbol.
     """
-    c = c.withColumn("_rth", is_regular_hours("ts"))
-    whole = Window.partitionBy("symbol").orderBy("ts")
-    session = Window.partitionBy("symbol", "_rth").orderBy("ts")
-    c = c.withColumns({
-        "_all": change(F.lead("close").over(whole), F.col("close")),
-        "_ses": change(F.lead("close").over(session), F.col("close"))})
-    both = c.select("symbol", "ts", F.explode(F.array(
-        F.struct(F.lit(False).alias("rth"), F.col("_all").alias("fut_ret")),
-        F.when(F.col("_rth"), F.struct(F.lit(True).alias("rth"), F.col("_ses").alias("fut_ret"))),
-    )).alias("_l")).where(F.col("_l").isNotNull())
-    both = both.select("symbol", "ts", "_l.rth", "_l.fut_ret")
-    return both.withColumn("y", F.when(F.col("fut_ret") > 0, 1).otherwise(0).cast("int"))
+    def labels(rows: DataFrame, rth: bool) -> DataFrame:
+        out = by_chunks(rows, lambda d, lay: series.add_direction_label(d, lay))
+        return out.select("symbol", "ts", F.lit(rth).alias("rth"), "fut_ret", "y")
+
+    return labels(c, False).unionByName(labels(rth_filter(c), True))
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:
@@ -157,17 +152,12 @@ def predictions_export(spark: SparkSession, root: str, run_id: int = 1,
     The lag features follow the run's settings: L = its lag count, built over
     regular-hours candles when the run is a regular-hours run.
     """
-    from candela.operators.series import lag_columns
-    from candela.operators.filters import rth_filter
-    from candela.sources import sinks
-
     run = runs(spark, root).where(F.col("run_id") == run_id).select("lags", "rth").first()
     if run is None:
         raise ValueError(f"no stored run {run_id}")
-    from candela.plans.bars import lag_rows
     c = candles(spark, root)
     rows = lag_rows(rth_filter(c) if run.rth else c, run.lags)
-    feats = lag_columns(run.lags)
+    feats = series.lag_columns(run.lags)
     s = scored_bars(spark, root).where(F.col("run_id") == run_id)
     out = s.join(rows.select("symbol", "ts", *feats), ["symbol", "ts"], "inner").select(
         "ts", "symbol", *feats, "y", "pred", "proba", "fut_ret")

@@ -33,3 +33,9 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_root("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
