@@ -14,7 +14,7 @@ chunks of each series, each chunk carrying the rows before it that its
 frames reach, so no task holds a whole symbol.
 
 Every feature takes a :class:`Layout`: the window partition keys and,
-for chunks, the column that carries the last close from before the chunk.
+for chunks, the column that already holds the carried-forward close.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ BURSTS = (3, 5)          # multi-bar return horizons
 LAG_FAMILIES = ("ret", "range", "vol", "volz")
 DEFAULT_CHUNK_ROWS = 100_000
 # Helper columns that :func:`chunked` adds around a build.
-CHUNK_COLUMNS = ("_chunk", "_mine", "_carry")
+CHUNK_COLUMNS = ("_chunk", "_mine", "_filled")
 
 
 @dataclass(frozen=True)
@@ -46,11 +46,11 @@ class Layout:
     """How a series is split into window partitions.
 
     ``by``: partition keys (a symbol, or a symbol and a row chunk).
-    ``carry``: column with the last non-null close before the partition's
-    first row, for closes carried forward across partitions.
+    ``filled``: column already holding the close carried forward over the
+    whole series; when unset it is computed inside the partition.
     """
     by: tuple[str, ...] = (SYMBOL,)
-    carry: str | None = None
+    filled: str | None = None
 
 
 WHOLE = Layout()
@@ -76,8 +76,9 @@ def lag_columns(lags: int = DEFAULT_LAGS) -> list[str]:
 
 def carried_close(layout: Layout = WHOLE, close: str = "close") -> Column:
     """Latest non-null close at or before the row; NULL before the first."""
-    inside = F.last(F.col(close), ignorenulls=True).over(running(layout))
-    return F.coalesce(inside, F.col(layout.carry)) if layout.carry else inside
+    if layout.filled:
+        return F.col(layout.filled)
+    return F.last(F.col(close), ignorenulls=True).over(running(layout))
 
 
 def _drop_temp(df: DataFrame, *names: str) -> DataFrame:
@@ -221,54 +222,51 @@ def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
             with_day_open: bool = False) -> DataFrame:
     """Run ``build(rows, layout)`` over fixed-size row chunks of every series.
 
-    Each row gets its position in its symbol's series from per-(symbol, day)
-    counts and their running offsets (a small table), then a chunk number
-    ``position // chunk_rows``. A chunk's partition also holds the
+    A small per-(symbol, UTC day) table gives each day its first row's
+    position in the series (running row counts) and the last close seen on
+    earlier days. A window per (symbol, day) then numbers the rows and
+    carries the close forward, so every row knows its position and its filled
+    close without a whole-symbol task. Rows go to chunk
+    ``position // chunk_rows``; a chunk's partition also holds the
     ``lookback`` rows before it and the one row after it, so ROWS frames,
     lags and the next-bar lead see exactly what they would over the whole
-    series. The last close before each chunk comes from a per-chunk table, so
-    closes carry forward across chunk borders. ``build`` runs with
-    ``Layout(("symbol", "_chunk"), "_carry")`` and only the chunk's own rows
-    are returned. With ``with_day_open`` the day's first open is attached
-    before chunking (days may span chunks).
+    series. ``build`` runs with ``Layout(("symbol", "_chunk"), "_filled")``
+    and only each chunk's own rows are returned. With ``with_day_open`` the
+    day's first non-null open is attached on the way (days may span chunks).
     """
     if lookback >= chunk_rows:
         raise ValueError("chunk_rows must exceed the look-back")
     cols = df.columns
-    day = F.to_date(TS)
-    d = df.withColumn("_day", day)
-    per_day = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
-    d = d.withColumn("_rn", F.row_number().over(per_day) - 1)
-    if with_day_open:
-        d = add_day_open(d)
-    days = d.groupBy(SYMBOL, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    base = df.withColumn("_day", utc_date(TS))
+    last_close = F.max(F.when(F.col("close").isNotNull(), F.struct(TS, "close")))["close"]
+    days = base.groupBy(SYMBOL, "_day").agg(F.count(F.lit(1)).alias("_n"),
+                                           last_close.alias("_last"))
     before = Window.partitionBy(SYMBOL).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    d = d.join(days.select(SYMBOL, "_day", "_start"), [SYMBOL, "_day"], "inner")
-    d = d.withColumn("_pos", F.col("_start") + F.col("_rn"))
-    d = d.withColumn("_own", F.floor(F.col("_pos") / chunk_rows).cast("long"))
-    # Last close of each chunk before and inside its trailing look-back rows.
-    edge = (F.col("_own") + 1) * chunk_rows - lookback
-    lastc = lambda cond: F.max(F.when(cond & F.col("close").isNotNull(),
-                                      F.struct("_pos", "close")))["close"]
-    chunks = d.groupBy(SYMBOL, "_own").agg(lastc(F.col("_pos") < edge).alias("_head"),
-                                           lastc(F.col("_pos") >= edge).alias("_tail"))
-    prior = Window.partitionBy(SYMBOL).orderBy("_own").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn(
-        "_before", F.last(F.coalesce("_tail", "_head"), ignorenulls=True).over(prior))
-    # A chunk's partition starts ``lookback`` rows early, inside the previous chunk.
-    carry = chunks.select(SYMBOL, (F.col("_own") + 1).alias("_chunk"),
-                          F.coalesce("_head", "_before").alias("_carry"))
-    pos, own = F.col("_pos"), F.col("_own")
+    days = days.select(SYMBOL, "_day",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+                       F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    d = base.join(days, [SYMBOL, "_day"], "inner")
+    day_rows = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
+    so_far = day_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({
+        "_pos": F.col("_start") + F.row_number().over(day_rows) - 1,
+        "_filled": F.coalesce(F.last("close", ignorenulls=True).over(so_far), F.col("_carried"))})
+    extra = ["_filled"]
+    if with_day_open:
+        whole_day = day_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        d = d.withColumns({"date": F.col("_day"),
+                           "day_open": F.first("open", ignorenulls=True).over(whole_day)})
+        extra += ["date", "day_open"]
+    pos = F.col("_pos")
+    own = F.floor(pos / chunk_rows)
     roles = F.array(
         F.struct(own.alias("_chunk"), F.lit(True).alias("_mine")),
         F.when(pos >= (own + 1) * chunk_rows - lookback,
                F.struct((own + 1).alias("_chunk"), F.lit(False).alias("_mine"))),
         F.when((pos == own * chunk_rows) & (own > 0),
                F.struct((own - 1).alias("_chunk"), F.lit(False).alias("_mine"))))
-    keep = cols + (["date", "day_open"] if with_day_open else [])
-    spread = d.select(*keep, F.explode(roles).alias("_r")).where(F.col("_r").isNotNull())
-    spread = spread.select(*keep, "_r._chunk", "_r._mine")
-    spread = spread.join(carry, [SYMBOL, "_chunk"], "left")
-    out = build(spread, Layout((SYMBOL, "_chunk"), "_carry"))
-    return out.where("_mine").drop("_chunk", "_mine", "_carry")
+    spread = d.select(*cols, *extra, F.explode(roles).alias("_r")).where(F.col("_r").isNotNull())
+    spread = spread.select(*cols, *extra, F.col("_r._chunk").cast("long").alias("_chunk"),
+                           "_r._mine")
+    out = build(spread, Layout((SYMBOL, "_chunk"), "_filled"))
+    return out.where("_mine").drop(*CHUNK_COLUMNS)
