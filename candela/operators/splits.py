@@ -65,8 +65,8 @@ def walkforward_folds(cal: DataFrame, horizon: int = 1) -> DataFrame:
     last = F.col("_d") - horizon - 1
     j = F.col("day_index")
     train = F.when(j <= last, F.sequence(j, last))
-    test = F.when((j >= 1) & (j - 1 <= last),
-                  F.sequence(F.greatest(F.lit(0), j - horizon), F.least(j - 1, last)))
+    first_test, last_test = F.greatest(F.lit(0), j - horizon), F.least(j - 1, last)
+    test = F.when((j >= 1) & (first_test <= last_test), F.sequence(first_test, last_test))
     roles = F.array(F.struct(F.lit("train").alias("role"), train.alias("folds")),
                     F.struct(F.lit("test").alias("role"), test.alias("folds")))
     per_role = c.select("date", F.explode(roles).alias("_r"))
