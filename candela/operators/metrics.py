@@ -24,6 +24,11 @@ def signal(proba: Column, threshold) -> Column:
     return F.when(proba >= t, 1).otherwise(0).cast("int")
 
 
+def long_signals(df: DataFrame, pred: str = "pred") -> DataFrame:
+    """Rows with a long signal."""
+    return df.where(F.col(pred) == 1)
+
+
 def _cnt(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 

@@ -217,6 +217,32 @@ def lookback_rows(lags: int = DEFAULT_LAGS) -> int:
     return max(VOLUME_FRAME - 1 + lags, RVOL_FRAME - 1, max(BURSTS), lags + 1)
 
 
+def series_positions(df: DataFrame) -> DataFrame:
+    """Adds ``_day``, ``_pos`` (0-based row number in the symbol's series) and
+    ``_filled`` (close carried forward over the whole series).
+
+    A small per-(symbol, UTC day) table holds each day's row count and last
+    close; running sums over it give every day its first position and the
+    close carried in, and a window per (symbol, day) does the rest, so no
+    task sees a whole symbol.
+    """
+    base = df.withColumn("_day", utc_date(TS))
+    last_close = F.max(F.when(F.col("close").isNotNull(), F.struct(TS, "close")))["close"]
+    days = base.groupBy(SYMBOL, "_day").agg(F.count(F.lit(1)).alias("_n"),
+                                           last_close.alias("_last"))
+    before = Window.partitionBy(SYMBOL).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(SYMBOL, "_day",
+                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+                       F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    d = base.join(days, [SYMBOL, "_day"], "inner")
+    day_rows = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
+    so_far = day_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({
+        "_pos": F.col("_start") + F.row_number().over(day_rows) - 1,
+        "_filled": F.coalesce(F.last("close", ignorenulls=True).over(so_far), F.col("_carried"))})
+    return d.drop("_start", "_carried")
+
+
 def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
             lookback: int = lookback_rows(), chunk_rows: int = DEFAULT_CHUNK_ROWS,
             with_day_open: bool = False) -> DataFrame:
@@ -237,22 +263,10 @@ def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
     if lookback >= chunk_rows:
         raise ValueError("chunk_rows must exceed the look-back")
     cols = df.columns
-    base = df.withColumn("_day", utc_date(TS))
-    last_close = F.max(F.when(F.col("close").isNotNull(), F.struct(TS, "close")))["close"]
-    days = base.groupBy(SYMBOL, "_day").agg(F.count(F.lit(1)).alias("_n"),
-                                           last_close.alias("_last"))
-    before = Window.partitionBy(SYMBOL).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(SYMBOL, "_day",
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-                       F.last("_last", ignorenulls=True).over(before).alias("_carried"))
-    d = base.join(days, [SYMBOL, "_day"], "inner")
-    day_rows = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
-    so_far = day_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumns({
-        "_pos": F.col("_start") + F.row_number().over(day_rows) - 1,
-        "_filled": F.coalesce(F.last("close", ignorenulls=True).over(so_far), F.col("_carried"))})
+    d = series_positions(df)
     extra = ["_filled"]
     if with_day_open:
+        day_rows = Window.partitionBy(SYMBOL, "_day").orderBy(TS)
         whole_day = day_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         d = d.withColumns({"date": F.col("_day"),
                            "day_open": F.first("open", ignorenulls=True).over(whole_day)})

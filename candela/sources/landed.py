@@ -32,13 +32,6 @@ def read_bar_text(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_text")
 
 
-def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Landed CSV files as text lines: every column a string, plus file_name.
-
-    No type inference pass: values stay text until the loaders parse them.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def bad_columns(lines: DataFrame) -> DataFrame:
