@@ -32,8 +32,6 @@ def read_bar_text(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bar_text")
 
 
-
-
 def bad_columns(lines: DataFrame) -> DataFrame:
     """Adds ``bad_columns``: names of unreadable numeric fields, in field order."""
     flags = F.array(*[F.when(number_is_bad(c), F.lit(c)) for c in NUMERIC_FIELDS])
