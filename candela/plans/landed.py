@@ -55,8 +55,13 @@ _NUM = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _MISS = r"^(nan|[+-]?inf(inity)?)$"
 
 
+_ZONED = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def _parsed(c: str) -> str:
-    return f"CASE WHEN regexp_matches({c}, '{_ISO}') THEN try_cast({c} AS TIMESTAMPTZ) END"
+    """ISO text to an instant; zone-less text is read as UTC whatever the session zone."""
+    zoned = f"CASE WHEN regexp_matches({c}, '{_ZONED}') THEN {c} ELSE {c} || '+00' END"
+    return f"CASE WHEN regexp_matches({c}, '{_ISO}') THEN try_cast({zoned} AS TIMESTAMPTZ) END"
 
 
 def _fails(c: str) -> str:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from candela.functions.clock import is_regular_hours
 from candela.operators import filters, series
-from candela.plans.bars import KEY
+from candela.plans.bars import KEY, by_chunks
 from candela.session import job_dir, use_utc
 from candela.sources.candles import CANDLE_COLUMNS, read_bars
 from candela.sources.store import STORE_COLUMNS, BarStore
 from candela.sources.tables import table_path
-from candela.streaming.bars import keep_store, read_stream, run_into
+from candela.streaming.bars import (SymbolDerived, keep_store, keep_store_and_derived,
+                                     read_stream, run_into)
 from candela.streaming.scoring import LiveScorer
 
 
@@ -45,15 +46,30 @@ def stream_rth_bars(spark: SparkSession, root: str, out_dir: str | None = None)
     return store.candles().select(*CANDLE_COLUMNS)
 
 
+def _streamed_derived(spark: SparkSession, root: str, name: str, out_dir: str | None,
+                      derive) -> SymbolDerived:
+    use_utc(spark)
+    base = out_dir or job_dir(spark, name)
+    store = BarStore(spark, f"{base}/store")
+    derived = SymbolDerived(spark, store, f"{base}/derived", derive)
+    keep_store_and_derived(read_stream(spark, table_path(root, "minute_bars")), store, derived,
+                           f"{base}/checkpoint")
+    return derived
+
+
 def stream_symbol_medians(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    store = _streamed_store(spark, root, "stream_symbol_medians", out_dir)
-    return filters.symbol_medians(store.candles())
+    """Exact medians per symbol, re-derived for the symbols each batch touches."""
+    return _streamed_derived(spark, root, "stream_symbol_medians", out_dir,
+                             filters.symbol_medians).read()
 
 
 def stream_lag_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    store = _streamed_store(spark, root, "stream_lag_features", out_dir)
-    out = series.add_lag_features(store.candles(), series.DEFAULT_LAGS)
-    return out.select(*KEY, *series.lag_columns())
+    """Lag features per bar, re-derived for the symbols each batch touches, so
+    rows whose earlier bars arrive late are corrected."""
+    def derive(c: DataFrame) -> DataFrame:
+        out = by_chunks(c, lambda d, lay: series.add_lag_features(d, series.DEFAULT_LAGS, lay))
+        return out.select(*KEY, *series.lag_columns())
+    return _streamed_derived(spark, root, "stream_lag_features", out_dir, derive).read()
 
 
 def stream_live_scoring(spark: SparkSession, root: str, model_path: str | None = None,

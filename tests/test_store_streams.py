@@ -71,3 +71,24 @@ def test_live_scoring_scores_every_bar(spark, sf0001, tmp_path):
     lo, hi = out.agg(F.min("proba"), F.max("proba")).first()
     assert 0.0 <= lo <= hi <= 1.0
     assert out.where("proba IS NOT NULL AND pred IS NULL").count() == 0
+
+
+def test_derived_tables_follow_late_batches(spark, sf0001, tmp_path):
+    # Made-up arrival: deliveries land in two shuffled halves; results equal batch jobs.
+    from candela.operators import filters
+    from candela.streaming.bars import SymbolDerived, keep_store_and_derived
+    b = spark.read.parquet(f"{sf0001}/minute_bars.parquet")
+    halves = b.withColumn("_h", (F.rand(5) * 2).cast("int"))
+    landing = tmp_path / "landing"
+    for i in range(2):
+        halves.where(F.col("_h") == i).drop("_h").write.parquet(str(tmp_path / f"h{i}"))
+    landing.mkdir()
+    store = BarStore(spark, str(tmp_path / "store"))
+    derived = SymbolDerived(spark, store, str(tmp_path / "med"), filters.symbol_medians, buckets=4)
+    for i in range(2):
+        for f in (tmp_path / f"h{i}").glob("*.parquet"):
+            f.rename(landing / f"{i}-{f.name}")
+        keep_store_and_derived(read_stream(spark, str(landing)), store, derived,
+                               str(tmp_path / "ckpt"))
+    assert_same(derived.read().select("symbol", "n_bars", "median_volume", "median_close"),
+                duck(sf0001), bars.SYMBOL_MEDIANS_SQL)

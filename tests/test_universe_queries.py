@@ -22,6 +22,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 
 
 def test_hand_built_symbols(spark):
+    # Made-up raw listing values covering the clean-up rules.
     raw = [" brk.b ", "\tbrk.b\n", "BRK-B", "SNOW", "GOOGL", "NA", "ABCDW", "ABCDR", "ABCDP",
            "ABCDQ", "bac.w", "ABCDEFG", "AB$C", "", None, " gear　", "ＡＢ"]
     df = spark.createDataFrame([(r,) for r in raw], "raw_symbol string")
