@@ -54,12 +54,13 @@ class BarStore:
         days = [r[DAY] for r in new.select(DAY).distinct().collect()]
         if not days:
             return
-        rows = new
         if self.exists():
             old = self.spark.read.parquet(self.path).where(F.col(DAY).isin(days))
             rows = old.select(*STORE_COLUMNS, DAY).unionByName(new)
-        merged = latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
+            merged = latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
+            checkpoint_root(self.spark)
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged = latest_per_key(new, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(DAY).parquet(self.path))

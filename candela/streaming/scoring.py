@@ -4,8 +4,10 @@ State is a table of the last ``history`` candles per symbol (65 = the 60-bar
 volume window plus 5 lags). A micro-batch reduces its deliveries to the latest
 per key, joins them with that history, computes lag features with the same
 window code as the batch jobs, scores the new bars with the persisted model
-and appends them to the output; the history keeps the newest ``history``
-bars of each symbol. State is bounded by symbols x history.
+and writes them as the micro-batch's own output partition, so a batch
+replayed after a restart replaces its rows instead of repeating them; the
+history keeps the newest ``history`` bars of each symbol. State is bounded
+by symbols x history.
 """
 
 from __future__ import annotations
@@ -52,7 +54,8 @@ class LiveScorer:
                          F.when(F.col("proba").isNotNull(),
                                 metrics.signal(F.col("proba"), self.threshold)).alias("pred"),
                          F.lit(epoch).cast("long").alias("batch"))
-        out.write.mode("append").parquet(self.out_path)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch").parquet(self.out_path))
         keep = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
         newest = (rows.select(*CANDLE_COLUMNS).withColumn("_rank", F.row_number().over(keep))
                   .where(F.col("_rank") <= self.history).drop("_rank"))
