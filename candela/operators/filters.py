@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.clock import is_regular_hours
+from candela.operators.quantiles import exact_medians
 
 DEFAULT_MIN_MEDIAN_VOLUME = 50_000
 DEFAULT_MIN_PRICE = 2.0
@@ -24,13 +25,11 @@ def symbol_medians(candles: DataFrame) -> DataFrame:
     """Exact median volume and close per symbol (mean of the middle pair).
 
     Nulls are skipped; a symbol whose values are all NULL gets a NULL median.
-    ``median`` is exact: each partial buffer keeps value counts, so copies of
-    a value cost one entry.
+    Symbols with very many candles are split off to a two-level median (see
+    :mod:`candela.operators.quantiles`), so no task holds a hot symbol.
     """
-    return candles.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_bars"),
-        F.median("volume").cast("double").alias("median_volume"),
-        F.median("close").cast("double").alias("median_close"))
+    return exact_medians(candles, ["symbol"], {"volume": "median_volume", "close": "median_close"},
+                         extra=[F.count(F.lit(1)).alias("n_bars")])
 
 
 def liquid_symbols(candles: DataFrame, min_median_volume: float = DEFAULT_MIN_MEDIAN_VOLUME,
