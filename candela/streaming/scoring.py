@@ -47,7 +47,9 @@ class LiveScorer:
             old = hist.join(new.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
             rows = old.withColumn("_new", F.lit(False)).unionByName(new)
         lag_cols = series.lag_columns(self.lags)
-        fresh = series.add_lag_features(rows, self.lags).where("_new")
+        lagged = series.chunked(rows, lambda d, lay: series.add_lag_features(d, self.lags, lay),
+                                series.lookback_rows(self.lags))
+        fresh = lagged.where("_new")
         scored = gbt.score(self.model, fresh.dropna(subset=lag_cols)).select("symbol", "ts", "proba")
         out = fresh.select("symbol", "ts").join(scored, ["symbol", "ts"], "left")
         out = out.select("symbol", "ts", "proba",
