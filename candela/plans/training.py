@@ -192,10 +192,12 @@ def extended_training_job(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics of the extended model plus the walk-forward mean hit rate."""
     s = EXTENDED_SETTINGS
     h = extended_holdout(spark, root, s["lags"], s["test_days"])
-    model = gbt.fit(h.train, h.features, s["min_leaf"])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        holdout_fit = pool.submit(gbt.fit, h.train, h.features, s["min_leaf"])
+        wf = walkforward(h.rows.drop("split"), h.features, 1, s["threshold"], s["min_leaf"])
+        model = holdout_fit.result()
     scored = scored_holdout(h, model, s["threshold"])
     m = holdout_metrics(h, scored)
-    wf = walkforward(h.rows.drop("split"), h.features, 1, s["threshold"], s["min_leaf"])
     wf = materialise(wf)
     n_folds = wf.agg(F.count(F.lit(1))).scalar()
     mean_hit = wf.agg(F.avg("hit_rate")).scalar()
