@@ -46,21 +46,28 @@ class BarStore:
         return self.read().select(*KEY, *PRICE_COLUMNS)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of deliveries into the store, in place."""
+        """Merge one batch of deliveries into the store, in place.
+
+        The batch is persisted for the merge (read for its days, then merged);
+        a lost block is recomputed from the batch's own lineage.
+        """
         new = keyed_bars(batch)
         if self.row_filter is not None:
             new = new.where(self.row_filter)
-        new = new.select(*STORE_COLUMNS).withColumn(DAY, F.to_date("ts"))
-        days = [r[DAY] for r in new.select(DAY).distinct().collect()]
-        if not days:
-            return
-        if self.exists():
-            old = self.spark.read.parquet(self.path).where(F.col(DAY).isin(days))
-            rows = old.select(*STORE_COLUMNS, DAY).unionByName(new)
-            merged = latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
-            checkpoint_root(self.spark)
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = latest_per_key(new, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(DAY).parquet(self.path))
+        new = new.select(*STORE_COLUMNS).withColumn(DAY, F.to_date("ts")).persist()
+        try:
+            days = [r[DAY] for r in new.select(DAY).distinct().collect()]
+            if not days:
+                return
+            if self.exists():
+                old = self.spark.read.parquet(self.path).where(F.col(DAY).isin(days))
+                rows = old.select(*STORE_COLUMNS, DAY).unionByName(new)
+                merged = latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
+                checkpoint_root(self.spark)
+                merged = merged.checkpoint(eager=True)
+            else:
+                merged = latest_per_key(new, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy(DAY).parquet(self.path))
+        finally:
+            new.unpersist()
