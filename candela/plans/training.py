@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from candela.models import gbt
 from candela.operators import metrics, series, splits
 from candela.plans import bars
-from candela.plans.folds import run_rows, run_settings
-from candela.session import checkpoint_root, job_dir
+from candela.plans.folds import materialise, run_rows, run_settings
+from candela.session import job_dir
 from candela.sources import sinks
 from candela.sources.candles import read_bars
 from candela.sources.validate import require_columns, require_time_column
@@ -36,12 +36,6 @@ def extended_feature_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in NON_FEATURES]
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 @dataclass
 class Holdout:
     rows: DataFrame          # every row with its split
