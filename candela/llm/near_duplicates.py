@@ -192,9 +192,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     close = stored(met.join(signed, "node")
                    .join(signed.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
                    .mapInArrow(_agreeing(needed), "hub long, node long, close boolean"), "close")
-    text = (texts.join(nodes.select("node", F.col("text_key").alias("key")),
-                       (F.col("doc_id") == F.col("node")) & F.col("text_key").eqNullSafe(F.col("key")))
-            .select("node", "text"))
+    # Texts of the documents that met another one, fetched once.
+    involved = met.select("node").union(met.select("hub")).distinct().join(nodes, "node").select(
+        "node", F.col("text_key").alias("key"))
+    text = stored(texts.join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
+                  .select("node", "text"), "texts")
     checked = (close.filter("close").join(text, "node")
                .join(text.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
                .select("hub", "node", "text", "hub_text")
