@@ -34,6 +34,8 @@ COORDINATES = 64
 MARGIN = 4.0
 #: Counters that rank (coordinate, value) pairs by how common they are: a fixed 4 MB, whatever the corpus.
 COUNTERS = 1 << 20
+#: Size of the filter for documents whose text is fetched again.
+FILTER_BITS = 1 << 25
 #: Documents on each side of one comparison task.
 BLOCK = 96
 
@@ -158,6 +160,28 @@ def _compare(shingle_words: int, percent: int, needed: int):
     return run
 
 
+def _maybe_among(ids: DataFrame):
+    """A test for a doc_id column that holds for every id in `ids` and for few others.
+
+    Ids are hashed into FILTER_BITS bits, whatever their number, so that most
+    texts that no one asks for are left out before a shuffle.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    maps = (ids.groupBy(F.bitmap_bucket_number(bit).alias("n"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for r in maps:
+        bits[r["n"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+    @F.pandas_udf("boolean")
+    def among(bit: pd.Series) -> pd.Series:
+        at = bit.to_numpy()
+        return pd.Series((np.frombuffer(shared.value, np.uint8)[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return among(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """For every row its (doc_id, n_shingles, component_id, kept).
 
@@ -195,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     # Texts of the documents that met another one, fetched once.
     involved = met.select("node").union(met.select("hub")).distinct().join(nodes, "node").select(
         "node", F.col("text_key").alias("key"))
-    text = stored(texts.join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
+    text = stored(texts.filter(_maybe_among(involved)).join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
                   .select("node", "text"), "texts")
     checked = (close.filter("close").join(text, "node")
                .join(text.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
