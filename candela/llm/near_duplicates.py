@@ -37,7 +37,7 @@ COUNTERS = 1 << 20
 #: Size of the filter for documents whose text is fetched again.
 FILTER_BITS = 1 << 25
 #: Documents on each side of one comparison task.
-BLOCK = 96
+BLOCK = 512
 
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
