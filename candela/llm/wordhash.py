@@ -51,8 +51,11 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all white-space separated words, A-Z read as a-z, and each row's first word (one more at the end)."""
+def word_hashes(texts: pa.Array, kinds: np.ndarray = ~_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, A-Z read as a-z, and the number of each row's first word (one more at the end).
+
+    `kinds` gives each byte's kind, 0 between words. A word is a run of one kind: by default, what is not white space.
+    """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if texts.null_count:  # a null may cover bytes
@@ -63,16 +66,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     rows = offsets - offsets[0]
-    word = np.r_[~_SPACE[data], False]
-    before = np.r_[False, word[:-1]]
-    edge = np.zeros(size + 1, bool)
+    kind = np.r_[kinds[data], kinds[:1] & 0]
+    before = np.r_[kinds[:1] & 0, kind[:-1]]
+    edge = kind != before
     edge[rows] = True
-    starts = np.flatnonzero(word & (~before | edge))
-    ends = np.flatnonzero(before & (~word | edge))
+    starts = np.flatnonzero((kind != 0) & edge)
+    ends = np.flatnonzero((before != 0) & edge)
     power, inverse = _grown_powers(size + 1)
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:size], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, rows)
+    words = (total[ends] - total[starts]) * inverse[starts]
+    return mix(words + kind[starts].astype(np.uint64)), np.searchsorted(starts, rows)
 
 
 def shingles(words: np.ndarray, n: int) -> np.ndarray:
