@@ -160,7 +160,7 @@ def _compare(shingle_words: int, percent: int, needed: int):
     return run
 
 
-def _maybe_among(ids: DataFrame):
+def maybe_among(ids: DataFrame):
     """A test for a doc_id column that holds for every id in `ids` and for few others.
 
     Ids are hashed into FILTER_BITS bits, whatever their number, so that most
@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     # Texts of the documents that met another one, fetched once.
     involved = met.select("node").union(met.select("hub")).distinct().join(nodes, "node").select(
         "node", F.col("text_key").alias("key"))
-    text = stored(texts.filter(_maybe_among(involved)).join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
+    text = stored(texts.filter(maybe_among(involved)).join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
                   .select("node", "text"), "texts")
     checked = (close.filter("close").join(text, "node")
                .join(text.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
