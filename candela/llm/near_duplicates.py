@@ -139,6 +139,34 @@ def _confirmed(shingle_words: int, percent: int):
     return run
 
 
+def _partners(needed: int):
+    def run(cell: pa.Table) -> pa.Table:
+        """The documents of the cell that agree closely with one on its other side."""
+        nodes, opened = cell["node"].to_numpy(), cell["open"].to_numpy()
+        signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
+        met = np.zeros(len(nodes), bool)
+        for i in np.flatnonzero(opened):
+            agreeing = ~opened & (nodes != nodes[i]) & ((signed == signed[i]).sum(axis=1) >= needed)
+            met |= agreeing
+            met[i] = agreeing.any()
+        return pa.table({"hub": cell["hub"].filter(pa.array(met)), "node": pa.array(nodes[met], pa.int64())})
+    return run
+
+
+def _cells(group: DataFrame) -> DataFrame:
+    """Rows (hub, node, linked, ...) dealt to cells (hub, i, j) in which each document that its hub doesn't link
+    (open) meets every other document of the group. Groups without such documents have no cells."""
+    blocks = (group.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("n_open"))
+              .filter("n > 1 and n_open > 0")
+              .select("hub", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil(F.col("n_open") / BLOCK).alias("opens")))
+    rows = (group.join(blocks, "hub").withColumn("i", F.pmod(F.xxhash64("node"), F.col("opens")))
+            .withColumn("j", F.pmod(F.xxhash64("node"), F.col("blocks"))))
+    return (rows.filter("not linked").withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("open", F.lit(True))
+            .union(rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("opens") - 1)))
+                   .withColumn("open", F.lit(False))).drop("blocks", "opens"))
+
+
 def _compare(shingle_words: int, percent: int, needed: int):
     def run(cell: pa.Table) -> pa.Table:
         """Links between the cell's open documents and its others, without those that add no connection."""
@@ -216,30 +244,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     close = stored(met.join(signed, "node")
                    .join(signed.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
                    .mapInArrow(_agreeing(needed), "hub long, node long, close boolean"), "close")
-    # Texts of the documents that met another one, fetched once.
-    involved = met.select("node").union(met.select("hub")).distinct().join(nodes, "node").select(
-        "node", F.col("text_key").alias("key"))
-    text = stored(texts.filter(maybe_among(involved)).join(involved, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
-                  .select("node", "text"), "texts")
-    checked = (close.filter("close").join(text, "node")
+
+    def fetched(ids: DataFrame, name: str) -> DataFrame:
+        """Texts of some nodes, read again from the documents."""
+        wanted = ids.distinct().join(nodes, "node").select("node", F.col("text_key").alias("key"))
+        return stored(texts.filter(maybe_among(wanted))
+                      .join(wanted, (F.col("doc_id") == F.col("node")) & (F.col("text_key") == F.col("key")))
+                      .select("node", "text"), name)
+
+    pairs = close.filter("close")
+    text = fetched(pairs.select("node").union(pairs.select("hub")), "texts")
+    checked = (pairs.join(text, "node")
                .join(text.select(F.col("node").alias("hub"), F.col("text").alias("hub_text")), "hub")
                .select("hub", "node", "text", "hub_text")
                .mapInArrow(_confirmed(shingle_words, percent), "hub long, node long, linked boolean"))
     judged = stored(checked.filter("linked").distinct(), "judged")
     group = (close.join(judged, ["hub", "node"], "left")
              .select("hub", "node", F.coalesce("linked", F.lit(False)).alias("linked")))
-    # Documents that their hub doesn't link meet the others of its group.
-    blocks = (group.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("n_open"))
-              .filter("n > 1 and n_open > 0")
-              .select("hub", F.ceil(F.col("n") / BLOCK).alias("blocks"), F.ceil(F.col("n_open") / BLOCK).alias("opens")))
-    rows = (group.join(blocks, "hub").join(signed, "node").join(text, "node")
-            .withColumn("i", F.pmod(F.xxhash64("node"), F.col("opens")))
-            .withColumn("j", F.pmod(F.xxhash64("node"), F.col("blocks"))))
-    cells = (rows.filter("not linked").withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("open", F.lit(True))
-             .union(rows.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("opens") - 1)))
-                    .withColumn("open", F.lit(False))))
-    further = (cells.select("hub", "i", "j", "node", "linked", "open", "signature", "text")
+    # Documents that their hub doesn't link meet the others of its group: first by signature, then those that agree by text.
+    partners = stored(_cells(group).join(signed, "node").groupBy("hub", "i", "j")
+                      .applyInArrow(_partners(needed), "hub long, node long").distinct(), "partners")
+    further = (_cells(group.join(partners, ["hub", "node"])).join(signed, "node")
+               .join(fetched(partners.select("node"), "texts"), "node")
                .groupBy("hub", "i", "j").applyInArrow(_compare(shingle_words, percent, needed), "a long, b long"))
     links = judged.select(F.col("hub").alias("a"), F.col("node").alias("b")).union(further)
     found = connected_components(links)
