@@ -39,20 +39,34 @@ def best_fit_decreasing(sizes: list[int], capacity: int, bins: int) -> list[int]
 
 
 def pack(sizes: list[int], bins: int) -> list[int]:
-    """Best fit decreasing at the smallest capacity, found by bisection, that `bins` bins allow."""
-    if not sizes:
-        return []
-    low = max(max(sizes), -(-sum(sizes) // bins))
-    high = low + max(sizes)
-    best = best_fit_decreasing(sizes, high, bins)
+    """Best fit decreasing at the smallest capacity, found by bisection, that `bins` bins allow.
+
+    An item larger than an equal share of what is left fills a bin alone, so
+    that it doesn't set the capacity of the others.
+    """
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    placed, left, alone = [0] * len(sizes), sum(sizes), 0
+    while alone < min(bins - 1, len(order)) and sizes[order[alone]] * (bins - alone) > left:
+        placed[order[alone]] = alone
+        left -= sizes[order[alone]]
+        alone += 1
+    rest = order[alone:]
+    if not rest:
+        return placed
+    small = [sizes[i] for i in rest]
+    low = max(small[0], -(-left // (bins - alone)))
+    high = low + small[0]
+    best = best_fit_decreasing(small, high, bins - alone)
     while low < high:
         middle = (low + high) // 2
-        placed = best_fit_decreasing(sizes, middle, bins)
-        if placed is None:
+        found = best_fit_decreasing(small, middle, bins - alone)
+        if found is None:
             low = middle + 1
         else:
-            best, high = placed, middle
-    return best
+            best, high = found, middle
+    for i, b in zip(rest, best):
+        placed[i] = alone + b
+    return placed
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, bucket: Column | None = None,
