@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 LEARNING_RATE = 0.1
 MAX_DEPTH = 5            # at most 2^5 = 32 leaves per tree
 ROUNDS = 100
+FIT_PARTITIONS = 32
 MAX_BINS = 255
 SEED = 42
 
@@ -46,9 +47,12 @@ def fit(train: DataFrame, features: Sequence[str], min_leaf: int, rounds: int =
 
     The training rows are persisted for the duration of the fit (the trees
     make many passes) and released afterwards; a lost block is recomputed
-    from its lineage.
+    from its lineage. They are dealt and ordered by their values: the trees
+    choose their splits on a sample taken per partition, so a fixed layout
+    makes the model independent of how ``train`` is partitioned.
     """
-    rows = train.select(*features, label).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = [*features, label]
+    rows = train.select(*columns).repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if rows.isEmpty():
             raise ValueError("the training split is empty")

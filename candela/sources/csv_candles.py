@@ -28,8 +28,11 @@ OHLCV = ["open", "high", "low", "close", "volume"]
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text, plus the source file's name in ``file_name``."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Every column as text, plus the source file's name in ``file_name``.
+
+    Reading fails if a file orders its columns unlike the first.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
     return raw.withColumn("file_name", F.col("_metadata.file_path"))
 
 

@@ -21,16 +21,15 @@ from candela.session import checkpoint_root
 from candela.sources.candles import CANDLE_COLUMNS, candles_from_bars
 from candela.sources.store import path_exists
 
-HISTORY = 65
-
 
 class LiveScorer:
     def __init__(self, spark: SparkSession, model_path: str, state_path: str, out_path: str,
-                 lags: int = 5, threshold: float = 0.5, history: int = HISTORY):
+                 lags: int = 5, threshold: float = 0.5):
         self.spark = spark
         self.model = gbt.load(model_path)
         self.state_path, self.out_path = state_path, out_path
-        self.lags, self.threshold, self.history = lags, threshold, history
+        self.lags, self.threshold = lags, threshold
+        self.history = series.lookback_rows(lags) + 1
         self.version = 0
 
     def _history(self) -> DataFrame | None:

@@ -68,3 +68,12 @@ def test_lag_training_job_laws(spark, sf0001, tmp_path):
     preds = spark.read.option("header", True).csv(str(tmp_path / "job" / "test_predictions"))
     assert preds.columns[0] == "ts" and preds.count() == m.n_test
     assert (tmp_path / "job" / "model").exists()
+
+
+def test_model_is_independent_of_partitioning(spark):
+    rows = spark.range(70_000).selectExpr("rand(1) as a", "rand(2) as b").selectExpr("a", "b", "int(a + b / 3 > 0.7) as y")
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    probe = rows.limit(200)
+    found = [[r.proba for r in gbt.score(gbt.fit(rows.repartition(n), ["a", "b"], 20, rounds=3), probe).collect()]
+             for n in (2, 7)]
+    assert found[0] == found[1]

@@ -70,3 +70,9 @@ def test_ingest_fetches_each_symbol_once(spark, sf0001):
     want = (spark.read.parquet(path)
             .where((F.col("symbol") == "QXZ") & (F.col("ts") >= start) & (F.col("ts") < end)))
     assert got.count() == want.count() > 0
+
+
+def test_time_text_with_a_final_newline_is_no_instant(spark):
+    from candela.functions.text import ISO_INSTANT_PATTERN
+    rows = spark.createDataFrame([("2026-03-09 11:58:00Z",), ("2026-03-09 11:58:00Z\n",)], "t string")
+    assert [r[0] for r in rows.select(rows.t.rlike(ISO_INSTANT_PATTERN)).collect()] == [True, False]
