@@ -8,6 +8,7 @@ reader fetches the columns and pages it needs.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from candela.session import job_dir
 
 END_OF_DOCUMENT = 2
 #: Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 FILE_OPTIONS = {
     "compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size": str(1 << 20),
     "parquet.dictionary.page.size": str(1 << 20), "parquet.writer.version": "PARQUET_2_0",
@@ -37,6 +38,7 @@ class ChunkEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct chunk of text once."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
@@ -48,7 +50,7 @@ class ChunkEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list({c for chunks in split for c in chunks if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[chunk] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
@@ -114,6 +116,5 @@ def token_files(spark: SparkSession, root: str, tokenizer_path: str | None = Non
 
 def tokenizer_definition(path: str | None = None) -> str:
     """A tokenizer's JSON, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    import os
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         return f.read()
