@@ -25,8 +25,7 @@ def symbol_medians(candles: DataFrame) -> DataFrame:
     """Exact median volume and close per symbol (mean of the middle pair).
 
     Nulls are skipped; a symbol whose values are all NULL gets a NULL median.
-    Symbols with very many candles are split off to a two-level median (see
-    :mod:`candela.operators.quantiles`), so no task holds a hot symbol.
+    No task holds a whole symbol (see :mod:`candela.operators.quantiles`).
     """
     return exact_medians(candles, ["symbol"], {"volume": "median_volume", "close": "median_close"},
                          extra=[F.count(F.lit(1)).alias("n_bars")])

@@ -1,14 +1,9 @@
-"""Exact medians without holding a hot group's values in one task.
+"""Exact medians without holding a group's values in one task.
 
-:func:`exact_medians` counts values per group first. Groups up to
-``hot_rows`` values use Spark's exact ``median`` (its buffer is a value
-count map, bounded by the group size). Larger groups -- few by definition,
-at most total / ``hot_rows`` -- use :func:`two_level_median`: values fall
-into ``buckets`` ranges per group by approximate quantile edges (a small
-per-group table, broadcast only after its size is checked), bucket counts
-locate the two middle ranks, and only those buckets' values are ranked, in
-windows per (group, bucket). Both give the mean of the two middle values,
-NULLs skipped.
+Values are counted per (group, value) first, which combines before the
+shuffle. Each group's range is cut into buckets on a logarithmic scale, bucket
+sizes locate the two middle ranks, and only the buckets that hold them are
+ranked. Every group goes this way, whatever its size.
 """
 
 from __future__ import annotations
@@ -18,79 +13,45 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.session import checkpoint_root
-
-MEDIAN_BUCKETS = 128
-EDGE_ACCURACY = 10_000
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-HOT_GROUP_ROWS = 2_000_000
-
-
-def _edges_bytes(groups: int, buckets: int) -> int:
-    return groups * (buckets * 8 + 64)
-
-
-def two_level_median(df: DataFrame, by: Sequence[str], value: str, out: str,
-                 buckets: int = MEDIAN_BUCKETS,
-                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """One row per group that has a non-null ``value``: the exact median as ``out``.
-
-    Falls back to the built-in exact ``median`` when the per-group edge table
-    would be too large to broadcast.
-    """
-    by = list(by)
-    v = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = v.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"),
-                               F.percentile_approx("_v", probs, EDGE_ACCURACY).alias("_e"))
-    groups = edges.count()
-    if _edges_bytes(groups, buckets) > max_broadcast_bytes:
-        return v.groupBy(*by).agg(F.median("_v").cast("double").alias(out))
-    if groups:
-        checkpoint_root(df.sparkSession)
-        edges = edges.checkpoint(eager=True)
-    bucket = F.aggregate("_e", F.lit(0), lambda acc, e: acc + F.when(e < F.col("_v"), 1).otherwise(0))
-    placed = v.join(F.broadcast(edges.select(*by, "_e")), by, "inner").select(
-        *by, "_v", bucket.alias("_b"))
-    counts = placed.groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    per_bucket = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_lo", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-    ranks = edges.select(*by, F.floor((F.col("_n") + 1) / 2).alias("_k1"),
-                         (F.floor(F.col("_n") / 2) + 1).alias("_k2"))
-    target = per_bucket.join(ranks, by, "inner").where(
-        ((F.col("_k1") > F.col("_lo")) & (F.col("_k1") <= F.col("_lo") + F.col("_bc")))
-        | ((F.col("_k2") > F.col("_lo")) & (F.col("_k2") <= F.col("_lo") + F.col("_bc"))))
-    inside = counts.join(target.select(*by, "_b", "_lo", "_k1", "_k2"), by + ["_b"], "inner")
-    run = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_hi", F.col("_lo") + F.sum("_c").over(run))
-    first = F.col("_hi") - F.col("_c")
-    hit = lambda k: (F.col(k) > first) & (F.col(k) <= F.col("_hi"))
-    return inside.groupBy(*by).agg(
-        ((F.max(F.when(hit("_k1"), F.col("_v"))) + F.max(F.when(hit("_k2"), F.col("_v")))) / 2.0)
-        .alias(out))
+MEDIAN_BUCKETS = 1024
 
 
 def exact_medians(df: DataFrame, by: Sequence[str], values: dict[str, str],
-                  extra: Sequence = (), hot_rows: int = HOT_GROUP_ROWS,
-                  buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+                  extra: Sequence = (), buckets: int = MEDIAN_BUCKETS) -> DataFrame:
     """Per group: ``extra`` aggregates and the exact median of each column.
 
-    ``values`` maps input columns to output names. Hot groups (more than
-    ``hot_rows`` rows) are listed by one counting pass and split off to
-    :func:`two_level_median`; the rest aggregate with the built-in median.
+    ``values`` maps input columns to output names. A median is the mean of the
+    two middle values, NULLs skipped; it is NULL for a group without values.
+    ``by`` columns must not be NULL.
     """
     by = list(by)
-    extra = list(extra)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-    hot_keys = [tuple(r) for r in sizes.where(F.col("_rows") > hot_rows).select(*by).collect()]
-    builtin = [F.median(c).cast("double").alias(o) for c, o in values.items()]
-    if not hot_keys:
-        return df.groupBy(*by).agg(*extra, *builtin)
-    hot = df.sparkSession.createDataFrame(hot_keys, df.select(*by).schema)
-    cold = df.join(F.broadcast(hot), by, "left_anti").groupBy(*by).agg(*extra, *builtin)
-    hot_rows_df = df.join(F.broadcast(hot), by, "left_semi")
-    out = hot_rows_df.groupBy(*by).agg(*extra) if extra else hot
-    for c, o in values.items():
-        out = out.join(two_level_median(hot_rows_df, by, c, o, buckets), by, "left")
-    return cold.unionByName(out.select(*cold.columns))
+    group = [*by, "_column"]
+    long = df.select(*by, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_v"))
+        for i, c in enumerate(values)])).alias("_x")).select(*by, "_x.*").where("_v IS NOT NULL")
+    counts = (long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_at", F.signum("_v") * F.log1p(F.abs("_v"))))
+    spans = counts.groupBy(*group).agg(F.min("_at").alias("_least"), F.max("_at").alias("_most"),
+                                       F.sum("_c").alias("_n"))
+    width = F.col("_most") - F.col("_least")
+    # Not-a-number and infinite values leave a group in one bucket, which is exact too.
+    place = F.when(width > 0, F.floor((F.col("_at") - F.col("_least")) / width * (buckets - 1))).otherwise(0)
+    placed = counts.join(spans, group).select(*group, "_v", "_c", "_n", place.alias("_bucket"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    middle = (placed.groupBy(*group, "_bucket").agg(F.sum("_c").alias("_size"), F.first("_n").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+              .withColumn("_low", F.expr("(_n + 1) div 2")).withColumn("_high", F.expr("_n div 2 + 1"))
+              .where("_before < _high AND _before + _size >= _low")
+              .select(*group, "_bucket", "_before", "_low", "_high"))
+    run = Window.partitionBy(*group, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (placed.join(middle, [*group, "_bucket"])
+              .withColumn("_last", F.col("_before") + F.sum("_c").over(run)))
+
+    def ranked_at(i: int, rank: str):
+        holds = (F.col(rank) > F.col("_last") - F.col("_c")) & (F.col(rank) <= F.col("_last"))
+        return F.max(F.when((F.col("_column") == i) & holds, F.col("_v")))
+
+    medians = ranked.groupBy(*by).agg(*[((ranked_at(i, "_low") + ranked_at(i, "_high")) / 2).alias(out)
+                                        for i, out in enumerate(values.values())])
+    groups = df.groupBy(*by).agg(*extra) if extra else df.select(*by).distinct()
+    return groups.join(medians, by, "left")

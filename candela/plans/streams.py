@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candela.functions.clock import is_regular_hours
 from candela.operators import filters, series
 from candela.plans.bars import KEY, by_chunks
 from candela.session import job_dir, use_utc
 from candela.sources.candles import CANDLE_COLUMNS, read_bars
-from candela.sources.store import STORE_COLUMNS, BarStore
+from candela.sources.store import BarStore
 from candela.sources.tables import table_path
 from candela.streaming.bars import (SymbolDerived, keep_store, keep_store_and_derived,
                                      read_stream, run_into)
@@ -18,14 +17,11 @@ from candela.streaming.scoring import LiveScorer
 
 
 def upsert_bar_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each fetch batch, in landing order, into a stored bar table."""
+    """Merge all fetch batches into a stored bar table. Their order doesn't matter, so one pass adds them all."""
     use_utc(spark)
     store = BarStore(spark, f"{out_dir or job_dir(spark, 'bar_store')}/store")
-    bars = read_bars(spark, root)
-    order = bars.groupBy("fetch_id").agg(F.min("fetched_at").alias("_landed"))
-    for r in order.orderBy("_landed", "fetch_id").collect():
-        store.merge(bars.where(F.col("fetch_id") == r.fetch_id))
-    return store.read().select(*STORE_COLUMNS)
+    store.merge(read_bars(spark, root))
+    return store.read()
 
 
 def _streamed_store(spark: SparkSession, root: str, name: str, out_dir: str | None,

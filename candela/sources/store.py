@@ -1,73 +1,109 @@
 """A bar table keyed by (symbol, ts) that batches are merged into.
 
-The store is Parquet partitioned by the UTC day of ``ts``; a key lives in
-exactly one day. Merging a batch reads only the days the batch touches
-(partition pruning), reduces old and new rows to the latest delivery per key
-(latest ``fetched_at``, then highest ``bar_id``), cuts the lineage with a
-checkpoint in the cluster's checkpoint folder and rewrites just those days
-in place (dynamic partition overwrite). The reduction is a max, so merging
-batches in any order, or one batch twice, gives the same store.
+A merge appends the batch's deliveries; reading keeps the latest delivery per
+key (latest ``fetched_at``, then highest ``bar_id``). That reduction is a max,
+so batches may come in any order or twice, and nothing stored is ever
+rewritten: a merge that stops midway loses nothing, and repeating it completes
+it. Rows are partitioned by a hash bucket of the symbol, so work on a few
+symbols reads only their buckets.
+
+Every ``compact_after`` merges, the latest rows are written to a new version.
+It takes over once it is complete; older versions stay until whoever owns the
+folder removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.dedup import latest_per_key
-from candela.session import checkpoint_root
 from candela.sources.candles import DELIVERY_ORDER, KEY, PRICE_COLUMNS, keyed_bars
 
 STORE_VALUES = PRICE_COLUMNS + ["fetch_id"]
 STORE_COLUMNS = KEY + PRICE_COLUMNS + ["bar_id", "fetch_id", "fetched_at"]
-DAY = "day"
+STORE_SCHEMA = ("symbol string, ts timestamp, open double, high double, low double, close double, "
+                "adj_close double, volume double, bar_id long, fetch_id long, fetched_at timestamp, bucket int")
+SYMBOL_BUCKETS = 64
+COMPACT_AFTER = 100
+
+
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """For folders that the caller made itself."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose first write was completed, in order."""
+    fs, p = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
+def new_version(number: int) -> str:
+    """A folder name that sorts by ``number`` and that no earlier attempt has used."""
+    return f"{number:012d}-{uuid.uuid4().hex[:8]}"
+
+
 class BarStore:
-    def __init__(self, spark: SparkSession, path: str, row_filter=None):
+    def __init__(self, spark: SparkSession, path: str, row_filter=None, buckets: int = SYMBOL_BUCKETS,
+                 compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.path = path
         self.row_filter = row_filter
+        self.buckets = buckets
+        self.compact_after = compact_after
+        self.merges = 0
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+    def bucket(self):
+        return F.pmod(F.hash(F.col("symbol")), F.lit(self.buckets))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*STORE_COLUMNS)
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The latest delivery of every key, of some symbol buckets only if given. Empty before the first merge."""
+        versions = complete_versions(self.spark, self.path)
+        if versions:
+            rows = self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/{versions[-1]}")
+        else:
+            rows = self.spark.createDataFrame([], STORE_SCHEMA)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES).select(*STORE_COLUMNS)
 
-    def candles(self) -> DataFrame:
-        return self.read().select(*KEY, *PRICE_COLUMNS)
+    def candles(self, buckets: list[int] | None = None) -> DataFrame:
+        return self.read(buckets).select(*KEY, *PRICE_COLUMNS)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of deliveries into the store, in place.
+    def _write(self, rows: DataFrame, version: str) -> None:
+        # A symbol's days go to different tasks, so a busy symbol is written by many.
+        (rows.select(*STORE_COLUMNS).withColumn("bucket", self.bucket())
+             .repartition("bucket", F.to_date("ts"))
+             .write.mode("append").partitionBy("bucket").parquet(f"{self.path}/{version}"))
 
-        The batch is persisted for the merge (read for its days, then merged);
-        a lost block is recomputed from the batch's own lineage.
-        """
+    def merge(self, batch: DataFrame) -> None:
+        """Add one batch of deliveries."""
         new = keyed_bars(batch)
         if self.row_filter is not None:
             new = new.where(self.row_filter)
-        new = new.select(*STORE_COLUMNS).withColumn(DAY, F.to_date("ts")).persist()
-        try:
-            days = [r[DAY] for r in new.select(DAY).distinct().collect()]
-            if not days:
-                return
-            if self.exists():
-                old = self.spark.read.parquet(self.path).where(F.col(DAY).isin(days))
-                rows = old.select(*STORE_COLUMNS, DAY).unionByName(new)
-                merged = latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
-                checkpoint_root(self.spark)
-                merged = merged.checkpoint(eager=True)
-            else:
-                merged = latest_per_key(new, KEY, DELIVERY_ORDER, STORE_VALUES + [DAY])
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(DAY).parquet(self.path))
-        finally:
-            new.unpersist()
+        versions = complete_versions(self.spark, self.path)
+        self._write(new, versions[-1] if versions else new_version(0))
+        self.merges += 1
+        if self.merges % self.compact_after == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the latest rows as a new version. No merge may run at the same time."""
+        versions = complete_versions(self.spark, self.path)
+        if versions:
+            self._write(self.read(), new_version(int(versions[-1].split("-")[0]) + 1))

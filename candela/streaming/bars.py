@@ -12,13 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candela.sources.candles import keyed_bars
 from candela.sources.store import BarStore, path_exists
 
-SYMBOL_BUCKETS = 64
-
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
@@ -60,31 +57,28 @@ def keep_store(stream: DataFrame, store: BarStore, checkpoint: str, available_no
 class SymbolDerived:
     """A table derived per symbol from a bar store, kept current per batch.
 
-    Rows are partitioned by a hash bucket of the symbol. After a batch is
-    merged into the store, only the buckets of the symbols it touched are
-    derived again from the store and overwritten (dynamic partition
-    overwrite), so a replayed batch rewrites the same rows and the table
-    always equals ``derive`` over the whole store.
+    Rows are partitioned by the store's symbol buckets. After a batch is merged
+    into the store, only the buckets of the symbols it touched are read,
+    derived again and overwritten (dynamic partition overwrite), so a replayed
+    batch rewrites the same rows and the table always equals ``derive`` over
+    the whole store.
     """
 
     def __init__(self, spark: SparkSession, store: BarStore, path: str,
-                 derive: Callable[[DataFrame], DataFrame], buckets: int = SYMBOL_BUCKETS):
-        self.spark, self.store, self.path = spark, store, path
-        self.derive, self.buckets = derive, buckets
-
-    def _bucket(self):
-        return F.pmod(F.hash(F.col("symbol")), F.lit(self.buckets))
+                 derive: Callable[[DataFrame], DataFrame]):
+        self.spark, self.store, self.path, self.derive = spark, store, path, derive
 
     def refresh(self, batch: DataFrame) -> None:
-        touched = [r[0] for r in keyed_bars(batch).select(self._bucket()).distinct().collect()]
+        touched = [r[0] for r in keyed_bars(batch).select(self.store.bucket()).distinct().collect()]
         if not touched:
             return
-        rows = self.store.candles().where(self._bucket().isin(touched))
-        out = self.derive(rows).withColumn("bucket", self._bucket())
+        out = self.derive(self.store.candles(touched)).withColumn("bucket", self.store.bucket())
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket").parquet(self.path))
 
     def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.path):  # no batch has held a row yet
+            return self.derive(self.store.candles())
         return self.spark.read.parquet(self.path).drop("bucket")
 
 

@@ -1,13 +1,12 @@
 """Live scoring: each arriving bar scored from its symbol's recent bars.
 
-State is a table of the last ``history`` candles per symbol (65 = the 60-bar
-volume window plus 5 lags). A micro-batch reduces its deliveries to the latest
-per key, joins them with that history, computes lag features with the same
-window code as the batch jobs, scores the new bars with the persisted model
-and writes them as the micro-batch's own output partition, so a batch
-replayed after a restart replaces its rows instead of repeating them; the
-history keeps the newest ``history`` bars of each symbol. State is bounded
-by symbols x history.
+State is the last ``history`` deliveries per symbol (one for each bar time),
+as many as the lag features look back. A micro-batch merges its deliveries
+into the state that the micro-batch before it left, computes lag features with
+the same window code as the batch jobs, scores the bars that arrived and writes
+them as its own output partition. The state it leaves is a new version, so a
+micro-batch that is replayed after a stop starts from the same state and gives
+the same scores. State is bounded by symbols x history.
 """
 
 from __future__ import annotations
@@ -17,9 +16,11 @@ from pyspark.sql import functions as F
 
 from candela.models import gbt
 from candela.operators import metrics, series
-from candela.session import checkpoint_root
-from candela.sources.candles import CANDLE_COLUMNS, candles_from_bars
-from candela.sources.store import path_exists
+from candela.operators.dedup import latest_per_key
+from candela.sources.candles import CANDLE_COLUMNS, DELIVERY_ORDER, KEY, keyed_bars
+from candela.sources.store import STORE_COLUMNS, STORE_VALUES, complete_versions, new_version, remove_folder
+
+KEPT_STATES = 3
 
 
 class LiveScorer:
@@ -30,23 +31,21 @@ class LiveScorer:
         self.state_path, self.out_path = state_path, out_path
         self.lags, self.threshold = lags, threshold
         self.history = series.lookback_rows(lags) + 1
-        self.version = 0
+        self.written: list[str] = []
 
-    def _history(self) -> DataFrame | None:
-        marker = f"{self.state_path}/current"
-        if not path_exists(self.spark, marker):
-            return None
-        return self.spark.read.parquet(self.spark.read.text(marker).first()[0])
+    def _state_before(self, epoch: int) -> DataFrame | None:
+        earlier = [v for v in complete_versions(self.spark, self.state_path) if int(v.split("-")[0]) < epoch]
+        return self.spark.read.parquet(f"{self.state_path}/{earlier[-1]}") if earlier else None
 
     def score_batch(self, batch: DataFrame, epoch: int) -> None:
-        new = candles_from_bars(batch).withColumn("_new", F.lit(True))
-        hist = self._history()
-        rows = new
-        if hist is not None:
-            old = hist.join(new.select("symbol", "ts"), ["symbol", "ts"], "left_anti")
-            rows = old.withColumn("_new", F.lit(False)).unionByName(new)
+        new = keyed_bars(batch).select(*STORE_COLUMNS)
+        state = self._state_before(epoch)
+        rows = latest_per_key(new if state is None else state.unionByName(new), KEY, DELIVERY_ORDER, STORE_VALUES)
+        arrived = new.select(*KEY).distinct().withColumn("_new", F.lit(True))
+        flagged = (rows.select(*CANDLE_COLUMNS).join(arrived, KEY, "left")
+                   .withColumn("_new", F.coalesce("_new", F.lit(False))))
         lag_cols = series.lag_columns(self.lags)
-        lagged = series.chunked(rows, lambda d, lay: series.add_lag_features(d, self.lags, lay),
+        lagged = series.chunked(flagged, lambda d, lay: series.add_lag_features(d, self.lags, lay),
                                 series.lookback_rows(self.lags))
         fresh = lagged.where("_new")
         scored = gbt.score(self.model, fresh.dropna(subset=lag_cols)).select("symbol", "ts", "proba")
@@ -58,10 +57,10 @@ class LiveScorer:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch").parquet(self.out_path))
         keep = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-        newest = (rows.select(*CANDLE_COLUMNS).withColumn("_rank", F.row_number().over(keep))
+        newest = (rows.select(*STORE_COLUMNS).withColumn("_rank", F.row_number().over(keep))
                   .where(F.col("_rank") <= self.history).drop("_rank"))
-        checkpoint_root(self.spark)
-        target = f"{self.state_path}/v{epoch}"
-        newest.checkpoint(eager=True).write.mode("overwrite").parquet(target)
-        self.spark.createDataFrame([(target,)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{self.state_path}/current")
+        self.written.append(f"{self.state_path}/{new_version(epoch)}")
+        newest.write.parquet(self.written[-1])
+        # A replay needs the state before its batch; what this scorer wrote earlier can go.
+        while len(self.written) > KEPT_STATES:
+            remove_folder(self.spark, self.written.pop(0))

@@ -45,10 +45,9 @@ def test_small_chunks_match_reference_sql(spark, sf001, job, sql, monkeypatch):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-def test_hot_symbol_medians_match_reference_sql(spark, sf001, monkeypatch):
-    """Every symbol above 500 candles takes the two-level median path."""
+def test_medians_in_few_buckets_match_reference_sql(spark, sf001, monkeypatch):
     from candela.operators import filters, quantiles
     monkeypatch.setattr(filters, "exact_medians",
-                        lambda *a, **k: quantiles.exact_medians(*a, **{**k, "hot_rows": 500}))
+                        lambda *a, **k: quantiles.exact_medians(*a, **{**k, "buckets": 3}))
     assert_same(bars.symbol_medians(spark, sf001), duck(sf001), bars.SYMBOL_MEDIANS_SQL)
     assert_same(bars.liquidity_filter(spark, sf001), duck(sf001), bars.LIQUIDITY_FILTER_SQL)

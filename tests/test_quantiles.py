@@ -1,44 +1,27 @@
-"""Two-level exact medians against the built-in exact median."""
+"""Bucketed exact medians against the built-in exact median."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from candela.operators.quantiles import exact_medians, two_level_median
+from candela.operators.quantiles import exact_medians
 
 
-@pytest.mark.parametrize("buckets", [2, 4, 128])
+@pytest.mark.parametrize("buckets", [2, 4, 1024])
 def test_matches_builtin_median(spark, buckets):
-    # Made-up groups: heavy ties, a single value, all nulls, even and odd sizes.
+    # Made-up groups: one dominant with heavy ties, a single value, all nulls, even and odd sizes, non-finite values.
     rng = random.Random(9)
     rows = [("hot", float(rng.randint(0, 30))) for _ in range(2001)]
     rows += [("even", float(v)) for v in (5, 1, 3, 9)] + [("one", 7.0)]
     rows += [("nulls", None), ("nulls", None)] + [("wide", rng.uniform(-1e6, 1e6)) for _ in range(500)]
     rows += [("mixed", None), ("mixed", 2.0), ("mixed", 2.0), ("mixed", 8.0)]
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: r.m for r in two_level_median(df, ["g"], "x", "m", buckets=buckets).collect()}
-    want = {r.g: r.m for r in df.where("x IS NOT NULL").groupBy("g").agg(
-        F.median("x").alias("m")).collect()}
-    assert got.keys() == want.keys() and "nulls" not in got
-    for g in want:
-        assert got[g] == pytest.approx(want[g], rel=1e-12, abs=1e-12)
-
-
-def test_falls_back_when_edges_are_large(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0)], "g string, x double")
-    got = {r.g: r.m for r in two_level_median(df, ["g"], "x", "m", max_broadcast_bytes=1).collect()}
-    assert got == {"a": 2.0, "b": 2.0}
-
-
-def test_hot_groups_split_off(spark):
-    # Made-up groups: one hot, two cold, one all-null.
-    rows = [("hot", float(i % 17)) for i in range(500)] + [("a", 1.0), ("a", 4.0), ("b", None)]
-    rows += [("c", 2.0)] * 3
-    df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.n, r.m) for r in exact_medians(
-        df, ["g"], {"x": "m"}, extra=[F.count(F.lit(1)).alias("n")], hot_rows=100,
-        buckets=8).collect()}
-    want = {r.g: (r.n, r.m) for r in df.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.median("x").alias("m")).collect()}
-    assert got == want
+    rows += [("odd", float(v)) for v in ("nan", "inf", "3", "4", "5")] + [("edge", float(v)) for v in ("-inf", "1", "2")]
+    df = spark.createDataFrame([(g, x, -x if x else x) for g, x in rows], "g string, x double, y double")
+    count = F.count(F.lit(1)).alias("n")
+    got = {r.g: r for r in exact_medians(df, ["g"], {"x": "a", "y": "b"}, extra=[count], buckets=buckets).collect()}
+    want = {r.g: r for r in df.groupBy("g").agg(count, F.median("x").alias("a"), F.median("y").alias("b")).collect()}
+    assert got.keys() == want.keys()
+    assert got["nulls"] == want["nulls"]
+    for g in want.keys() - {"nulls"}:
+        assert got[g][1:] == pytest.approx(want[g][1:], rel=1e-12, abs=1e-12, nan_ok=True)

@@ -3,6 +3,7 @@ idempotent, and unchanged by a stop and restart from the checkpoint."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from candela.plans import bars, streams
@@ -83,8 +84,8 @@ def test_derived_tables_follow_late_batches(spark, sf0001, tmp_path):
     for i in range(2):
         halves.where(F.col("_h") == i).drop("_h").write.parquet(str(tmp_path / f"h{i}"))
     landing.mkdir()
-    store = BarStore(spark, str(tmp_path / "store"))
-    derived = SymbolDerived(spark, store, str(tmp_path / "med"), filters.symbol_medians, buckets=4)
+    store = BarStore(spark, str(tmp_path / "store"), buckets=4)
+    derived = SymbolDerived(spark, store, str(tmp_path / "med"), filters.symbol_medians)
     for i in range(2):
         for f in (tmp_path / f"h{i}").glob("*.parquet"):
             f.rename(landing / f"{i}-{f.name}")
@@ -92,3 +93,50 @@ def test_derived_tables_follow_late_batches(spark, sf0001, tmp_path):
                                str(tmp_path / "ckpt"))
     assert_same(derived.read().select("symbol", "n_bars", "median_volume", "median_close"),
                 duck(sf0001), bars.SYMBOL_MEDIANS_SQL)
+
+
+def test_merge_that_stops_midway_loses_nothing(spark, sf0001, tmp_path):
+    b = spark.read.parquet(f"{sf0001}/minute_bars.parquet")
+    store = BarStore(spark, str(tmp_path / "s"), compact_after=2)
+    store.merge(b.where("bar_id % 2 = 0"))
+    fails = b.where("bar_id % 2 = 1").withColumn(
+        "close", F.when(F.col("bar_id") % 101 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("close")))
+    with pytest.raises(Exception, match="stopped"):
+        store.merge(fails)
+    assert store.read().count() == b.where("bar_id % 2 = 0 AND symbol IS NOT NULL AND ts IS NOT NULL").select(
+        "symbol", "ts").distinct().count()
+    # A new version that was never completed is passed over.
+    (tmp_path / "s" / "000000000009-stopped").mkdir()
+    store.merge(b.where("bar_id % 2 = 1"))
+    assert_same(BarStore(spark, str(tmp_path / "s")).read(), duck(sf0001), UPSERT_SQL)
+
+
+def test_stores_without_rows_are_empty_tables(spark, sf0001, tmp_path):
+    none = spark.read.parquet(f"{sf0001}/minute_bars.parquet").where("false")
+    none.write.parquet(str(tmp_path / "in" / "minute_bars.parquet"))
+    for job in (streams.upsert_bar_store, streams.stream_bar_store, streams.stream_rth_bars,
+                streams.stream_symbol_medians, streams.stream_lag_features):
+        assert job(spark, str(tmp_path / "in"), str(tmp_path / job.__name__)).count() == 0
+
+
+def test_live_scores_survive_replays_and_older_deliveries(spark, tmp_path, monkeypatch):
+    # Made-up bars and a stand-in model whose score is the last close change.
+    from candela.models import gbt
+    from candela.streaming.scoring import LiveScorer
+    monkeypatch.setattr(gbt, "load", lambda path: None)
+    monkeypatch.setattr(gbt, "score", lambda model, df: df.withColumn("proba", F.col("close") / 1000))
+    bars_of = lambda lo, hi, close, fetch: spark.range(lo, hi).selectExpr(
+        "'A' AS symbol", "timestamp_seconds(1700000000 + 60 * id) AS ts", "100D AS open", "900D AS high", "1D AS low",
+        f"{close} AS close", "100D AS adj_close", "cast(1000 + id % 7 AS double) AS volume",
+        f"id + 1000 * {fetch} AS bar_id", f"{fetch}L AS fetch_id", f"timestamp_seconds(1800000000 + {fetch}) AS fetched_at")
+    scorer = LiveScorer(spark, "", str(tmp_path / "state"), str(tmp_path / "out"))
+    scores = lambda batch: {r.ts: r.proba for r in spark.read.parquet(str(tmp_path / "out")).where(
+        f"batch = {batch}").collect()}
+    scorer.score_batch(bars_of(0, 100, "100D + id % 5", 2), 0)
+    scorer.score_batch(bars_of(100, 110, "100D + id % 5", 3), 1)
+    first = scores(1)
+    assert len(first) == 10 and None not in first.values()
+    scorer.score_batch(bars_of(100, 110, "100D + id % 5", 3), 1)
+    assert scores(1) == first
+    scorer.score_batch(bars_of(100, 110, "500D", 1), 2)  # fetched before what is known
+    assert scores(2) == first
