@@ -93,6 +93,19 @@ def test_repeated_passages(spark):
     assert all(r.start_word == 70 and r.end_word == 130 for r in got)
 
 
+def test_passages_that_hold_a_common_phrase_are_found(spark):
+    """Document 0 holds only the phrase, so each passage has to be found without it."""
+    rng = random.Random(8)
+    fresh = lambda n: [f"x{rng.randrange(10**6)}" for _ in range(n)]
+    phrase, rows = fresh(12), []
+    rows.append((0, " ".join(fresh(60) + phrase + fresh(60))))
+    for i in range(1, 60, 2):
+        passage = fresh(20) + phrase + fresh(18)
+        rows += [(i, " ".join(fresh(30) + passage + fresh(9))), (i + 1, " ".join(passage + fresh(40)))]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in got} == {(i + 1, i) for i in range(1, 60, 2)}
+
+
 def test_shards_hold_equal_texts_and_sizes(docs):
     got = sharding.shard_documents(docs, shards=4).collect()
     assert len(got) == docs.count()
