@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -61,6 +61,14 @@ def fit(train: DataFrame, features: Sequence[str], min_leaf: int, rounds: int =
         rows.unpersist()
 
 
+def fit_forest(train: DataFrame, features: Sequence[str], trees: int = 100, label: str = "y") -> PipelineModel:
+    """A random forest on ``train``, for comparison with the boosted trees."""
+    forest = RandomForestClassifier(labelCol=label, featuresCol="_features", numTrees=trees, maxDepth=8, seed=SEED,
+                                    predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
+    return Pipeline(stages=[assembler, forest]).fit(train)
+
+
 def score(model: PipelineModel, rows: DataFrame, out: str = "proba") -> DataFrame:
     """Adds the class-1 probability as ``out``; a narrow map over ``rows``."""
     scored = model.transform(rows)

@@ -143,6 +143,13 @@ def add_direction_label(df: DataFrame, layout: Layout = WHOLE) -> DataFrame:
     return df.withColumn("y", F.when(F.col("fut_ret") > 0, 1).otherwise(0).cast("int"))
 
 
+def add_horizon_label(df: DataFrame, rows: int = 5, layout: Layout = WHOLE) -> DataFrame:
+    """fut_retN: close N rows later / close - 1, no carrying; yN = fut_retN > 0."""
+    later = F.lead("close", rows).over(series_window(layout))
+    df = df.withColumn(f"fut_ret{rows}", change(later, F.col("close")))
+    return df.withColumn(f"y{rows}", F.when(F.col(f"fut_ret{rows}") > 0, 1).otherwise(0).cast("int"))
+
+
 def add_return_bursts(df: DataFrame, horizons=BURSTS, layout: Layout = WHOLE) -> DataFrame:
     """burstN: carried close over the carried close N rows earlier, minus 1."""
     w = series_window(layout)
@@ -218,8 +225,9 @@ def lookback_rows(lags: int = DEFAULT_LAGS) -> int:
 
 
 def series_positions(df: DataFrame) -> DataFrame:
-    """Adds ``_day``, ``_pos`` (0-based row number in the symbol's series) and
-    ``_filled`` (close carried forward over the whole series).
+    """Adds ``_day``, ``_pos`` (0-based row number in the symbol's series),
+    ``_filled`` (close carried forward over the whole series) and ``_before``
+    (that of the previous row).
 
     A small per-(symbol, UTC day) table holds each day's row count and last
     close; running sums over it give every day its first position and the
@@ -240,12 +248,13 @@ def series_positions(df: DataFrame) -> DataFrame:
     d = d.withColumns({
         "_pos": F.col("_start") + F.row_number().over(day_rows) - 1,
         "_filled": F.coalesce(F.last("close", ignorenulls=True).over(so_far), F.col("_carried"))})
+    d = d.withColumn("_before", F.coalesce(F.lag("_filled").over(day_rows), F.col("_carried")))
     return d.drop("_start", "_carried")
 
 
 def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
             lookback: int = lookback_rows(), chunk_rows: int = DEFAULT_CHUNK_ROWS,
-            with_day_open: bool = False) -> DataFrame:
+            with_day_open: bool = False, lookahead: int = 1) -> DataFrame:
     """Run ``build(rows, layout)`` over fixed-size row chunks of every series.
 
     A small per-(symbol, UTC day) table gives each day its first row's
@@ -254,14 +263,14 @@ def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
     carries the close forward, so every row knows its position and its filled
     close without a whole-symbol task. Rows go to chunk
     ``position // chunk_rows``; a chunk's partition also holds the
-    ``lookback`` rows before it and the one row after it, so ROWS frames,
+    ``lookback`` rows before it and the ``lookahead`` rows after it, so ROWS frames,
     lags and the next-bar lead see exactly what they would over the whole
     series. ``build`` runs with ``Layout(("symbol", "_chunk"), "_filled")``
     and only each chunk's own rows are returned. With ``with_day_open`` the
     day's first non-null open is attached on the way (days may span chunks).
     """
-    if lookback >= chunk_rows:
-        raise ValueError("chunk_rows must exceed the look-back")
+    if max(lookback, lookahead) >= chunk_rows:
+        raise ValueError("chunk_rows must exceed the look-back and the look-ahead")
     cols = df.columns
     d = series_positions(df)
     extra = ["_filled"]
@@ -277,7 +286,7 @@ def chunked(df: DataFrame, build: Callable[[DataFrame, Layout], DataFrame],
         F.struct(own.alias("_chunk"), F.lit(True).alias("_mine")),
         F.when(pos >= (own + 1) * chunk_rows - lookback,
                F.struct((own + 1).alias("_chunk"), F.lit(False).alias("_mine"))),
-        F.when((pos == own * chunk_rows) & (own > 0),
+        F.when((pos < own * chunk_rows + lookahead) & (own > 0),
                F.struct((own - 1).alias("_chunk"), F.lit(False).alias("_mine"))))
     spread = d.select(*cols, *extra, F.explode(roles).alias("_r")).where(F.col("_r").isNotNull())
     spread = spread.select(*cols, *extra, F.col("_r._chunk").cast("long").alias("_chunk"),

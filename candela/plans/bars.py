@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candela.functions import clock
 from candela.operators import filters, series
@@ -106,6 +107,24 @@ def direction_label(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*KEY, "fut_ret", "y")
 
 
+def five_bar_direction_label(spark: SparkSession, root: str) -> DataFrame:
+    """Direction of the close five bars ahead, less noisy than the next bar's."""
+    out = series.chunked(candles(spark, root), lambda d, lay: series.add_horizon_label(d, 5, lay),
+                         chunk_rows=CHUNK_ROWS, lookahead=5)
+    return out.select(*KEY, "fut_ret5", "y5")
+
+
+def five_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Candles combined into periods of five minutes; nulls are skipped."""
+    def at(pick, column: str):
+        return pick(F.when(F.col(column).isNotNull(), F.struct("ts", column)))[column].alias(column)
+
+    period = F.expr("timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 300))")
+    return candles(spark, root).groupBy("symbol", period.alias("period_start")).agg(
+        at(F.min, "open"), F.max("high").alias("high"), F.min("low").alias("low"), at(F.max, "close"),
+        at(F.max, "adj_close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_bars"))
+
+
 def lag_training_set(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS,
                      rth: bool = False) -> DataFrame:
     """Training rows: 4L past lags, fut_ret and y; incomplete rows dropped."""
@@ -216,6 +235,19 @@ l AS (SELECT symbol, ts, lead(close) {W} / nullif(close, 0) - 1 AS fut_ret FROM
 SELECT symbol, ts, fut_ret, CAST(CASE WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y FROM l"""
 
 
+FIVE_BAR_DIRECTION_LABEL_SQL = f"""WITH {CANDLES_CTE},
+l AS (SELECT symbol, ts, lead(close, 5) {W} / nullif(close, 0) - 1 AS fut_ret5 FROM candles)
+SELECT symbol, ts, fut_ret5, CAST(CASE WHEN fut_ret5 > 0 THEN 1 ELSE 0 END AS INTEGER) AS y5 FROM l"""
+
+FIVE_MINUTE_BARS_SQL = f"""WITH {CANDLES_CTE}
+SELECT symbol, time_bucket(INTERVAL 5 MINUTE, ts) AS period_start,
+  first(open ORDER BY ts) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+  last(close ORDER BY ts) FILTER (WHERE close IS NOT NULL) AS close,
+  last(adj_close ORDER BY ts) FILTER (WHERE adj_close IS NOT NULL) AS adj_close,
+  sum(volume) AS volume, count(*) AS n_bars
+FROM candles GROUP BY 1, 2"""
+
+
 def lag_rows_ctes(source: str = "candles", lags: int = 5) -> str:
     """CTEs ending in ``lag_rows``: complete lag training rows over ``source``."""
     names = lag_names(lags)

@@ -48,6 +48,14 @@ def load_landed_bars_lenient(spark: SparkSession, root: str,
     return landed.load_lenient(lines)
 
 
+LOADERS = {"strict": load_landed_bars_strict, "lenient": load_landed_bars_lenient}
+
+
+def load_bars_in_time_order(spark: SparkSession, root: str, loader: str = "strict") -> DataFrame:
+    """All landed lines as one table in time order, missing times last."""
+    return LOADERS[loader](spark, root).orderBy(F.col("ts").asc_nulls_last())
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ISO = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"

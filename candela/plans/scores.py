@@ -9,14 +9,17 @@ regular-hours bar. Bars without a candle or a next-bar return are left out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.functions.clock import utc_date
+from candela.functions.clock import is_regular_hours, utc_date
 from candela.functions.numeric import ratio
 from candela.operators import metrics, series
 from candela.operators.dedup import latest_per_key
 from candela.operators.filters import rth_filter
+from candela.operators.quantiles import exact_medians
 from candela.plans.bars import by_chunks, candles, lag_rows
 from candela.plans.common_sql import CANDLES_CTE, RTH_PREDICATE, lag_features_ctes, lag_names
 from candela.session import job_dir, use_utc
@@ -36,13 +39,13 @@ def session_labels(c: DataFrame) -> DataFrame:
 
     One row per candle with ``rth = false`` (next row of the full series) and
     one per regular-hours candle with ``rth = true`` (next regular-hours row).
-    Each is a chunked series job, so no task holds a whole symbol.
+    Both are series of one chunked job, keyed by symbol and setting.
     """
-    def labels(rows: DataFrame, rth: bool) -> DataFrame:
-        out = by_chunks(rows, lambda d, lay: series.add_direction_label(d, lay))
-        return out.select("symbol", "ts", F.lit(rth).alias("rth"), "fut_ret", "y")
-
-    return labels(c, False).unionByName(labels(rth_filter(c), True))
+    full, regular = (F.struct("symbol", F.lit(rth).alias("rth")) for rth in (False, True))
+    series_keys = F.when(is_regular_hours("ts"), F.array(full, regular)).otherwise(F.array(full))
+    out = by_chunks(c.select(F.explode(series_keys).alias("symbol"), "ts", "close"),
+                    lambda d, lay: series.add_direction_label(d, lay))
+    return out.select("symbol.symbol", "ts", "symbol.rth", "fut_ret", "y")
 
 
 def runs(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +57,11 @@ def scored_bars(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     s = latest_scores(read_table(spark, root, "model_scores"))
     s = s.join(runs(spark, root).select("run_id", "rth", "threshold"), "run_id", "inner")
-    labels = session_labels(candles(spark, root)).where(F.col("fut_ret").isNotNull())
+    # Labels only look forward, so candles before the first score and of other symbols change none.
+    logged = read_table(spark, root, "model_scores")
+    c = candles(spark, root).where(F.col("ts") >= logged.agg(F.min("ts")).scalar())
+    c = c.join(logged.select("symbol").distinct(), "symbol", "left_semi")
+    labels = session_labels(c).where(F.col("fut_ret").isNotNull())
     out = s.join(labels, ["symbol", "ts", "rth"], "inner")
     return out.select("run_id", "symbol", "ts", "proba", "threshold", "rth", "fut_ret", "y",
                       metrics.signal(F.col("proba"), F.col("threshold")).alias("pred"),
@@ -112,6 +119,32 @@ def per_symbol_signal_summary(spark: SparkSession, root: str) -> DataFrame:
         F.when(n_sig > 0, F.sum(F.when(on, F.col("fut_ret")))).alias("sum_fut_ret"))
 
 
+def per_symbol_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Long-signal returns per symbol over all runs, to spot symbols that carry a strategy."""
+    on = F.col("pred") == 1
+    return scored_bars(spark, root).groupBy("symbol").agg(
+        F.count_if(on).cast("long").alias("n_signals"), F.sum(F.when(on, F.col("fut_ret"))).alias("sum_fut_ret"))
+
+
+def cost_threshold_sweep(spark: SparkSession, root: str, thresholds: Sequence[float] = (0.5, 0.55, 0.6)) -> DataFrame:
+    """Returns of long signals after spread costs, per run and signal threshold.
+
+    A symbol's spread is half the median of high - low over its candles.
+    """
+    c = candles(spark, root)
+    spread = exact_medians(c.select("symbol", (F.col("high") - F.col("low")).alias("range")), ["symbol"],
+                           {"range": "range"}).select("symbol", (F.col("range") / 2).alias("spread"))
+    s = (scored_bars(spark, root).select("run_id", "symbol", "ts", "proba", "fut_ret", "y")
+         .join(c.select("symbol", "ts", "close"), ["symbol", "ts"]).join(spread, "symbol", "left")
+         .withColumn("cost", F.coalesce("spread", F.lit(0.0)) / F.col("close"))
+         .withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds)))))
+    on = F.col("proba") >= F.col("threshold")
+    return s.groupBy("run_id", "threshold").agg(
+        F.count_if(on).cast("long").alias("n_signals"), F.avg(F.when(on, F.col("y").cast("double"))).alias("hit_rate"),
+        F.sum(F.when(on, F.col("fut_ret"))).alias("sum_fut_ret"), F.sum(F.when(on, F.col("cost"))).alias("sum_cost"),
+    ).withColumn("net_ret", F.col("sum_fut_ret") - F.col("sum_cost"))
+
+
 def strategy_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Equity of each run's long signals: total, per-minute Sharpe-style ratio, drawdown."""
     s = scored_bars(spark, root).where(F.col("pred") == 1)
@@ -275,6 +308,23 @@ SELECT run_id, symbol, count(*) AS n_scored,
   sum(fut_ret) FILTER (WHERE pred = 1) AS sum_fut_ret
 FROM scored GROUP BY run_id, symbol"""
 
+PER_SYMBOL_PROFIT_SQL = f"""WITH {SCORED_CTE}
+SELECT symbol, CAST(count(*) FILTER (WHERE pred = 1) AS BIGINT) AS n_signals,
+  sum(fut_ret) FILTER (WHERE pred = 1) AS sum_fut_ret
+FROM scored GROUP BY symbol"""
+
+COST_THRESHOLD_SWEEP_SQL = f"""WITH {SCORED_CTE},
+spreads AS (SELECT symbol, median(high - low) / 2 AS spread FROM candles GROUP BY symbol),
+c AS (SELECT s.*, coalesce(spread, 0) / c.close AS cost, t.threshold AS level
+      FROM scored s JOIN candles c USING (symbol, ts) JOIN spreads USING (symbol)
+      CROSS JOIN (VALUES (0.5::DOUBLE), (0.55::DOUBLE), (0.6::DOUBLE)) t(threshold))
+SELECT run_id, level AS threshold, CAST(count(*) FILTER (WHERE proba >= level) AS BIGINT) AS n_signals,
+  CAST(avg(y) FILTER (WHERE proba >= level) AS DOUBLE) AS hit_rate,
+  sum(fut_ret) FILTER (WHERE proba >= level) AS sum_fut_ret,
+  sum(cost) FILTER (WHERE proba >= level) AS sum_cost,
+  sum(fut_ret) FILTER (WHERE proba >= level) - sum(cost) FILTER (WHERE proba >= level) AS net_ret
+FROM c GROUP BY run_id, level"""
+
 STRATEGY_DRAWDOWN_SQL = f"""WITH {SCORED_CTE},
 pnl AS (SELECT run_id, ts, sum(fut_ret) AS pnl FROM scored WHERE pred = 1 GROUP BY run_id, ts),
 eq AS (SELECT *, sum(pnl) OVER (PARTITION BY run_id ORDER BY ts

@@ -13,12 +13,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.models import gbt
-from candela.operators import metrics, series, splits
-from candela.plans import bars
+from candela.operators import indicators, metrics, series, splits
+from candela.operators.dedup import latest_per_key
+from candela.plans import bars, landed
 from candela.plans.folds import materialise, run_rows, run_settings
 from candela.session import job_dir
 from candela.sources import sinks
@@ -53,8 +54,12 @@ class Holdout:
 def lag_holdout(spark: SparkSession, root: str, lags: int = 5, rth: bool = True,
                 test_days: float = 1.0) -> Holdout:
     require_columns(read_bars(spark, root))
-    rows = run_rows(bars.candles(spark, root), "lag", lags, rth)
-    tagged = materialise(splits.tag_split(rows, test_days))
+    return candle_holdout(bars.candles(spark, root), lags, rth, test_days)
+
+
+def candle_holdout(c: DataFrame, lags: int, rth: bool, test_days: float) -> Holdout:
+    """Lag training rows over candles ``c``, split in time."""
+    tagged = materialise(splits.tag_split(run_rows(c, "lag", lags, rth), test_days))
     return Holdout(tagged, series.lag_columns(lags))
 
 
@@ -106,8 +111,30 @@ def lag_training_job(spark: SparkSession, root: str, lags: int = 5, rth: bool =
                      test_days: float = 1.0, threshold: float = 0.5, min_leaf: int = 100,
                      out_dir: str | None = None) -> DataFrame:
     """Fit, score and report the lag model; writes predictions, model and metrics."""
-    out = out_dir or job_dir(spark, "lag_training_job")
     h, model = _fit_lag(spark, root, lags, rth, test_days, min_leaf)
+    return _report_lag(spark, h, model, lags, rth, test_days, threshold,
+                       out_dir or job_dir(spark, "lag_training_job"))
+
+
+def landed_bars_training_job(spark: SparkSession, root: str, loader: str = "lenient",
+                             out_dir: str | None = None) -> DataFrame:
+    """The lag training job straight from landed CSV lines.
+
+    Repeated lines of a bar, as retry files bring them, count once: the last
+    landed line wins. Bad lines and rejected files go to quarantine tables.
+    """
+    out = out_dir or job_dir(spark, "landed_bars_training_job")
+    s = LAG_SETTINGS
+    lines = require_columns(landed.LOADERS[loader](spark, root, f"{out}/quarantine"))
+    c = latest_per_key(lines.where("symbol is not null and ts is not null"), ["symbol", "ts"], ["line_id"],
+                       ["open", "high", "low", "close", "volume"])
+    h = candle_holdout(c, s["lags"], s["rth"], s["test_days"])
+    model = gbt.fit(h.train, h.features, s["min_leaf"])
+    return _report_lag(spark, h, model, s["lags"], s["rth"], s["test_days"], s["threshold"], out)
+
+
+def _report_lag(spark: SparkSession, h: Holdout, model, lags: int, rth: bool, test_days: float,
+                threshold: float, out: str) -> DataFrame:
     scored = materialise(scored_holdout(h, model, threshold))
     preds = scored.select("ts", "symbol", *h.features, "y", "pred", "proba", "fut_ret")
     sinks.write_csv_time_first(preds, f"{out}/test_predictions")
@@ -122,6 +149,51 @@ def lag_training_job(spark: SparkSession, root: str, lags: int = 5, rth: bool =
     return spark.read.schema(m.schema).json(f"{out}/metrics")
 
 
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Loss of holdout ROC AUC when one lag feature's values are dealt to other rows."""
+    s = LAG_SETTINGS
+    h, model = _fit_lag(spark, root, s["lags"], s["rth"], s["test_days"], s["min_leaf"])
+    return feature_permutations(h.test, h.features, model)
+
+
+def feature_permutations(test: DataFrame, features: list[str], model, buckets: int = 64) -> DataFrame:
+    """feature, n_test, baseline_auc, permuted_auc and importance.
+
+    Rows fall into random buckets, and each takes its values from the next row
+    of its bucket in random order, the last from the first: a permutation of
+    all rows that no single task has to hold.
+    """
+    shuffled = Window.partitionBy("_bucket").orderBy(F.xxhash64("ts", "symbol"), "ts", "symbol")
+    values = F.struct(*features)
+    dealt = (test.withColumn("_bucket", F.pmod(F.xxhash64("symbol", "ts"), F.lit(buckets)))
+             .withColumn("_other", F.coalesce(F.lead(values).over(shuffled), F.first(values).over(shuffled)))
+             .withColumn("feature", F.explode(F.array(F.lit(""), *map(F.lit, features)))))
+    dealt = dealt.withColumns({f: F.when(F.col("feature") == f, F.col(f"_other.{f}")).otherwise(F.col(f))
+                               for f in features})
+    scored = materialise(gbt.score(model, dealt.select("feature", "y", *features)).select("feature", "y", "proba"))
+    auc = metrics.roc_auc(scored, ["feature"])
+    sizes = scored.groupBy("feature").agg(F.count(F.lit(1)).alias("n_test"))
+    baseline = auc.where("feature = ''").select("roc_auc").scalar()
+    return (auc.join(sizes, "feature").where("feature != ''").withColumn("baseline_auc", baseline)
+            .select("feature", "n_test", "baseline_auc", F.col("roc_auc").alias("permuted_auc"),
+                    (F.col("baseline_auc") - F.col("roc_auc")).alias("importance")))
+
+
+def baseline_forest_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """A random forest on recent returns, volumes and RSI; predicts the direction five bars ahead."""
+    c = bars.rth_candles(spark, root)
+    features = [f for f in series.lag_columns() if f.startswith(("ret_", "vol_"))] + ["rsi14"]
+    rows = series.chunked(c, lambda d, lay: series.add_horizon_label(series.add_lag_features(d, layout=lay), 5, lay),
+                          lookahead=5).join(indicators.rsi(c), ["symbol", "ts"])
+    rows = rows.select("symbol", "ts", *features, F.col("fut_ret5").alias("fut_ret"), F.col("y5").alias("y")).dropna()
+    h = Holdout(materialise(splits.tag_split(rows, 1.0)), features)
+    model = gbt.fit_forest(h.train, features)
+    gbt.save(model, f"{out_dir or job_dir(spark, 'baseline_forest_job')}/model")
+    scored = materialise(scored_holdout(h, model, 0.5))
+    return holdout_metrics(h, scored).withColumn("up_share", scored.agg(F.avg("y")).scalar()).select(
+        "n_train", "n_test", "up_share", "accuracy", "precision", "recall", "f1", "roc_auc")
+
+
 def model_persist_roundtrip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Save the lag model, load it back, score the holdout with both."""
     s = LAG_SETTINGS
@@ -152,8 +224,13 @@ def _fold_plan(rows: DataFrame, horizon: int) -> list[tuple[int, object, object,
 
 def walkforward(rows: DataFrame, features: list[str], horizon: int = 1, threshold: float = 0.55,
                 min_leaf: int = 200, seed: int | None = None,
-                parallel: int = PARALLEL_FITS) -> DataFrame:
-    """One fresh model per expanding-window fold; hit rate on the following days."""
+                parallel: int = PARALLEL_FITS, purge: bool = False) -> DataFrame:
+    """One fresh model per expanding-window fold; hit rate on the following days.
+
+    With ``purge``, training rows whose next candle (``next_ts``) lies in the test
+    days are left out and counted as n_purged; without any training row left,
+    hit_rate is NULL.
+    """
     spark = rows.sparkSession
     dated = rows.withColumn("_date", F.to_date("ts"))
     plan = _fold_plan(rows, horizon)
@@ -162,17 +239,24 @@ def walkforward(rows: DataFrame, features: list[str], horizon: int = 1, threshol
         i, last_train, first_test, last_test = fold
         train = dated.where(F.col("_date") <= F.lit(last_train))
         test = dated.where(F.col("_date").between(F.lit(first_test), F.lit(last_test)))
+        n_dated = train.count()
+        if purge:
+            train = train.where(F.col("next_ts") < F.lit(first_test).cast("timestamp"))
+        n_train = train.count() if purge else n_dated
+        if purge and not n_train:
+            return (i, last_train, first_test, last_test, 0, n_dated, test.count(), None)
         model = gbt.fit(train, features, min_leaf, seed=seed)
         s = gbt.score(model, test).withColumn("pred", metrics.signal(F.col("proba"), threshold))
         r = s.agg(F.count(F.lit(1)).alias("n"),
                   F.avg((F.col("pred") == F.col("y")).cast("double")).alias("h")).first()
-        return (i, last_train, first_test, last_test, train.count(), r.n, r.h)
+        return (i, last_train, first_test, last_test, n_train, n_dated - n_train, r.n, r.h)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = list(pool.map(run, plan))
     schema = ("fold int, train_last_day date, test_first_day date, test_last_day date, "
-              "n_train bigint, n_test bigint, hit_rate double")
-    return spark.createDataFrame(results, schema)
+              "n_train bigint, n_purged bigint, n_test bigint, hit_rate double")
+    folds = spark.createDataFrame(results, schema)
+    return folds if purge else folds.drop("n_purged")
 
 
 def walkforward_cv(spark: SparkSession, root: str, horizon: int = 1) -> DataFrame:
@@ -182,6 +266,14 @@ def walkforward_cv(spark: SparkSession, root: str, horizon: int = 1) -> DataFram
                        s["min_leaf"])
 
 
+def purged_walkforward_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Walk-forward validation without training rows whose label looks into the test day."""
+    s = EXTENDED_SETTINGS
+    rows = materialise(bars.extended_rows(bars.liquid_candles(spark, root), s["lags"], with_next_ts=True))
+    folds = walkforward(rows, extended_feature_columns(rows), 1, s["threshold"], s["min_leaf"], purge=True)
+    return folds.withColumnRenamed("test_first_day", "test_day").drop("test_last_day")
+
+
 def extended_training_job(spark: SparkSession, root: str) -> DataFrame:
     """Holdout metrics of the extended model plus the walk-forward mean hit rate."""
     s = EXTENDED_SETTINGS
