@@ -67,9 +67,10 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slack: int = 0) -> Data
              .select("word", "phrase", "offset", "rank", F.least("length", F.lit(LISTS)).alias("lists")))
     starts = index.join(sent(stored(lists, "lists")), "word").withColumn("start", F.col("place") - F.col("offset"))
     if slack:
-        starts = (starts.withColumn("start", F.explode(F.sequence(F.col("start") - slack, "start")))
-                  .dropDuplicates(["phrase", "doc", "start", "rank"]))
-    return (starts.groupBy("phrase", "doc", "start").agg(F.count(F.lit(1)).alias("n"), F.max("lists").alias("lists"))
+        starts = starts.withColumn("start", F.explode(F.sequence(F.col("start") - slack, "start")))
+    # One bit for each list: rows that repeat a document repeat its postings, which must not count twice.
+    return (starts.groupBy("phrase", "doc", "start")
+            .agg(F.expr("bit_count(bit_or(shiftleft(1, rank)))").alias("n"), F.max("lists").alias("lists"))
             .filter("n = lists and start >= 0").select("doc", "phrase", "start"))
 
 

@@ -161,6 +161,15 @@ def test_contamination_equals_brute_force(spark, docs):
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(w))
 
 
+def test_contaminated_rows_that_stand_twice_are_found(spark):
+    item = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, f"so {item} on"), (1, f"so {item} on"), (None, item), (None, item), (2, item), (3, "w1 w2")]
+    got = contamination.contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                      spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert all((r.n_hit, r.n_items, r.contaminated) == ((0, 0, False) if r.doc_id == 3 else (15, 1, True)) for r in got)
+
+
 def test_proximity_matches_allow_slack(spark):
     docs = spark.createDataFrame([(1, "alpha beta gamma"), (2, "alpha so beta gamma"), (3, "gamma beta")],
                                  "doc long, text string")
