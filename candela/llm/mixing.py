@@ -1,44 +1,100 @@
 """Interleaving the sources of a corpus so that every stretch of it has the target proportions.
 
-Each source is cut into blocks. In a stretch of C slots that holds c blocks of
-a source, the source's block k may run from slot floor(k C / c) and must have
-run before slot ceil((k + 1) C / c). Serving the released block with the
-earliest deadline first meets every deadline, so after any number of slots a
-source is less than one block away from its share.
+Each source is cut into blocks. If all sources ran at once, each at the speed of
+its weight, a source's block k would run in some span of time. The block may
+take a slot from the one in which that span begins to the one in which it ends.
+Serving the released block with the earliest deadline first meets every
+deadline, so after any number of slots a source is less than one block away
+from its share. A source that runs out leaves its speed to the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import heapq
+from collections.abc import Iterator
+from itertools import accumulate, islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.tables import documents, numbered, spread_buckets
+from candela.session import job_dir
 
 BLOCK_ROWS = 8
-#: Slots of one stretch; weights are rounded to this many parts.
-STRETCH = 100
+#: Weights are whole parts of this many, so that deadlines are exact.
+PARTS = 10**12
+#: Blocks of a source whose slots are kept in one row.
+LISTED = 512
+#: Rows of slots that are written at once.
+PIECE = 2000
 #: A source's weight is its number of rows to this power: small sources gain on large ones.
 FLATTENING = 0.7
 COLUMNS = ("mix_slot", "mix_row")
 
-#: Source index served in each slot, for `counts` blocks per source: earliest deadline first among released blocks.
-EARLIEST_DEADLINE_FIRST = """
-aggregate(
-  sequence(0, cast(slots as int) - 1),
-  named_struct('done', transform(counts, c -> 0L), 'served', cast(array() as array<int>)),
-  (state, slot) -> transform(
-    array(array_min(transform(counts, (c, i) ->
-      if(state.done[i] < c and state.done[i] * slots div c <= slot,
-         named_struct('deadline', ((state.done[i] + 1) * slots + c - 1) div c, 'source', i),
-         null))).source),
-    next -> named_struct('done', transform(state.done, (d, i) -> if(i = next, d + 1L, d)),
-                         'served', concat(state.served, array(next))))[0],
-  state -> state.served)
-"""
+
+def served_sources(blocks: list[int], weights: list[int]) -> Iterator[int]:
+    """The source served in each slot: earliest deadline first among released blocks."""
+    ends = sorted(range(len(blocks)), key=lambda i: blocks[i] / weights[i])
+    # By how many sources have run out: their blocks, and the weight of the others.
+    gone = [0, *accumulate(blocks[i] for i in ends)]
+    left = [*accumulate((weights[i] for i in reversed(ends)), initial=0)][::-1]
+    past, done = [0] * len(blocks), [0] * len(blocks)
+
+    def reached(i: int, block: int) -> tuple[int, int]:
+        """When source i has run `block` blocks at the speed of its weight, rounded down and up to slots."""
+        p = past[i]
+        while ends[p] != i and blocks[ends[p]] * weights[i] <= block * weights[ends[p]]:
+            p += 1
+        past[i] = p
+        slots, rest = divmod(block * left[p], weights[i])
+        return gone[p] + slots, gone[p] + slots + (rest > 0)
+
+    following = [reached(i, 1) for i in range(len(blocks))]
+    ready = [(following[i][1], i) for i in range(len(blocks))]
+    heapq.heapify(ready)
+    waiting: list[tuple[int, int, int]] = []
+    for slot in range(sum(blocks)):
+        while waiting and waiting[0][0] <= slot:
+            heapq.heappush(ready, heapq.heappop(waiting)[1:])
+        i = heapq.heappop(ready)[1]
+        yield i
+        done[i] += 1
+        if done[i] < blocks[i]:
+            release = following[i][0]
+            following[i] = reached(i, done[i] + 1)
+            heapq.heappush(waiting, (release, following[i][1], i))
+
+
+def _listed(names: list[str], blocks: list[int], weights: list[int]) -> Iterator[tuple[str, int, list[int]]]:
+    """(source, part, slots): the slots of a source's blocks, LISTED blocks to a part."""
+    slots, done = [[] for _ in names], [0] * len(names)
+    for slot, i in enumerate(served_sources(blocks, weights)):
+        slots[i].append(slot)
+        done[i] += 1
+        if len(slots[i]) == LISTED or done[i] == blocks[i]:
+            yield names[i], (done[i] - 1) // LISTED, slots[i]
+            slots[i] = []
+
+
+def block_slots(spark: SparkSession, sources: list[Row]) -> DataFrame:
+    """(_of, _part, _slots) for sources (name, blocks, weight).
+
+    Each slot depends on those before, so one process plans them all from the
+    sources' sizes. It writes them in pieces and holds only one.
+    """
+    path = job_dir(spark, "slots")
+    schema = pa.schema([("_of", pa.string()), ("_part", pa.int64()), ("_slots", pa.list_(pa.int64()))])
+    lists = _listed(*([x[c] for x in sources] for c in ("name", "blocks", "weight")))
+    while True:
+        piece = list(islice(lists, PIECE))
+        table = pa.table([[x[i] for x in piece] for i in range(3)], schema=schema)
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        if len(piece) < PIECE:
+            return spark.read.schema("_of string, _part long, _slots array<long>").parquet(path)
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS,
-                stretch: int = STRETCH) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows of `docs` in mixed order, with `mix_slot` and `mix_row`, the row's place in its block.
 
     `weights` gives target weights by source; sources it lacks, and all without
@@ -57,38 +113,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     plan = (sources.agg(F.sort_array(F.collect_list(F.struct("_source", "rows", "weight"))).alias("s"),
                         F.sum("weight").alias("all"))
             .filter(F.size("s") > 0)
-            .withColumn("s", F.expr(f"""transform(s, x -> named_struct('name', x._source,
+            .select(F.expr(f"""transform(s, x -> named_struct('name', x._source,
                 'blocks', cast(ceil(x.rows / {block_rows}) as bigint),
-                'share', greatest(1L, cast(round({stretch} * x.weight / all) as bigint))))""")))
-    # A stretch holds share blocks of each source until it runs out, so the stretches
-    # where that changes are the only ones to plan.
-    starts = F.expr("""array_sort(array_distinct(concat(array(0L),
-        flatten(transform(s, x -> array(x.blocks div x.share, x.blocks div x.share + 1))))))""")
-    served = (plan.withColumn("first", F.explode(starts))
-              .withColumn("counts", F.expr(
-                  "transform(s, x -> greatest(0L, least(x.share, x.blocks - first * x.share)))"))
-              .withColumn("slots", F.expr("aggregate(counts, 0L, (a, c) -> a + c)"))
-              .filter("slots > 0")
-              .withColumn("served", F.expr(EARLIEST_DEADLINE_FIRST)))
-    pattern = (served.select("first", "s", F.posexplode("served").alias("place", "i"))
-               .select("first", "place", "s", F.expr("s[i].name").alias("source"))
-               .groupBy("first", "source").agg(F.sort_array(F.collect_list("place")).alias("places"),
-                                               F.first("s").alias("s")))
-    turns = (pattern.groupBy("source")
-             .agg(F.sort_array(F.collect_list(F.struct("first", "places"))).alias("turns"), F.first("s").alias("s"))
-             .select(F.col("source").alias("_of"), "turns", "s",
-                     F.expr("filter(s, x -> x.name = source)[0].share").alias("share")))
+                'weight', greatest(1L, cast(round({PARTS} * (x.weight / all)) as bigint))))""").alias("s")))
+    planned = plan.head()
+    slots = block_slots(docs.sparkSession, planned["s"] if planned else [])
     ranked = numbered(rows, ["_source"], F.pmod(F.xxhash64("doc_id"), F.lit(spread_buckets(docs))),
                       [F.col("doc_id")], "_rank")
-    # One row for each source: its size follows the number of sources, not of documents.
-    placed = (ranked.join(F.broadcast(turns), F.col("_source") == F.col("_of"))
-              .withColumn("_block", F.expr(f"_rank div {block_rows}"))
-              .withColumn("_stretch", F.expr("_block div share"))
-              .withColumn("mix_slot", F.expr("""
-                  aggregate(s, 0L, (a, x) -> a + least(x.blocks, _stretch * x.share))
-                  + element_at(filter(turns, t -> t.first <= _stretch), -1).places[cast(_block % share as int)]"""))
+    placed = (ranked.withColumn("_block", F.expr(f"_rank div {block_rows}"))
+              .join(slots, (F.col("_source") == F.col("_of")) & (F.expr(f"_block div {LISTED}") == F.col("_part")))
+              .withColumn("mix_slot", F.expr(f"_slots[cast(_block % {LISTED} as int)]"))
               .withColumn("mix_row", F.expr(f"cast(_rank % {block_rows} as int)"))
-              .drop("_source", "_of", "turns", "s", "share", "_rank", "_block", "_stretch"))
+              .drop("_source", "_of", "_part", "_slots", "_rank", "_block"))
     return placed.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
 
 

@@ -139,6 +139,36 @@ def test_mixing_stays_within_a_block_of_the_weights(spark):
         assert all(abs(count[s] - w * n) < 1 for s, w in weights.items())
 
 
+def test_mixing_follows_unrounded_weights(spark):
+    rows = {"a": 1340, "b": 2656, "c": 4}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in rows.items() for _ in range(n))],
+                                 "doc_id long, source string")
+    weights = {"a": 0.335, "b": 0.664, "c": 0.001}
+    got = mixing.mix_sources(docs, weights, block_rows=1).collect()
+    assert [r.mix_slot for r in got] == list(range(4000)) and len({r.doc_id for r in got}) == 4000
+    count = collections.Counter()
+    for n, r in enumerate(got, 1):
+        count[r.source] += 1
+        assert all(abs(count[s] - w * n) < 1 for s, w in weights.items())
+
+
+def test_sources_that_run_out_leave_their_slots_to_the_others():
+    blocks, weights = [30, 400, 7, 200], [500, 301, 150, 49]
+    served, count, ideal = list(mixing.served_sources(blocks, weights)), [0] * 4, [0.0] * 4
+    assert [served.count(i) for i in range(4)] == blocks
+    for source in served:
+        count[source] += 1
+        time = 1.0
+        while time > 1e-9:  # all sources at once, up to the next one that runs out
+            on = [i for i in range(4) if blocks[i] - ideal[i] > 1e-9]
+            speed = {i: weights[i] / sum(weights[j] for j in on) for i in on}
+            step = min([time, *((blocks[i] - ideal[i]) / speed[i] for i in on)])
+            for i in on:
+                ideal[i] += step * speed[i]
+            time -= step
+        assert all(abs(c - x) < 1 + 1e-6 for c, x in zip(count, ideal))
+
+
 def test_contamination_equals_brute_force(spark, docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     items = [(1, " ".join(texts[3].split()[2:22])), (2, texts[9]), (3, "one"), (4, None), (5, ""), (10, "W1, w2")]
