@@ -1,59 +1,98 @@
 """Token counts of documents in flat token files that have no index.
 
 The files are consecutive blocks of one stream of fixed-width ids, in which an
-end-of-document id closes each document. Tasks search blocks for that id. A
-prefix scan over the blocks' totals then places every block in the stream and
-gives a document that crosses blocks its true start.
+end-of-document id closes each document. Tasks search byte ranges of the blocks
+for that id. A prefix scan over the ranges' totals then places every range in the
+stream and gives a document that crosses ranges or blocks its true start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Ids searched at once.
 SEARCHED = 1 << 20
+#: Bytes that are read at once: whole ids of any width.
+RANGE = 8 << 20
+
+
+def _opened(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def _read(path: str, at: int, size: int) -> pa.Buffer:
+    store, name = _opened(path)
+    with store.open_input_file(name) as file:
+        content = file.read_at(size, at)
+    if len(content) != size:
+        raise OSError(f"{path} ends before byte {at + size}")
+    return pa.py_buffer(content)
 
 
 def _ends(dtype: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                ids = np.frombuffer(content.as_buffer(), dtype)
-                found = [at + 1 + np.flatnonzero(ids[at:at + SEARCHED] == end) for at in range(0, len(ids), SEARCHED)]
-                ends = np.concatenate([*found, [len(ids)]]).astype(np.int64)  # the last closes the block, not a document
+            for i, (path, at, size) in enumerate(zip(*(batch[c].to_pylist() for c in ("path", "at", "size")))):
+                content = batch["content"][i].as_buffer() if "content" in batch.schema.names else _read(path, at, size)
+                ids = np.frombuffer(content, dtype)
+                found = [k + 1 + np.flatnonzero(ids[k:k + SEARCHED] == end) for k in range(0, len(ids), SEARCHED)]
+                ends = np.concatenate([*found, [len(ids)]]).astype(np.int64)  # the last closes the range, not a document
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([path] * len(ends), pa.string()), pa.array(np.arange(len(ends))), pa.array(ends),
+                    pa.array([path] * len(ends), pa.string()), pa.array([at] * len(ends), pa.int64()),
+                    pa.array(np.arange(len(ends))), pa.array(ends),
                     pa.array(np.r_[0, ends[:-1]]), pa.array(np.arange(len(ends)) == len(ends) - 1),
-                ], ["block", "row", "end", "before", "closes"])
+                ], ["block", "at", "row", "end", "before", "closes"])
     return run
 
 
+def _ranges(spark: SparkSession, path: str) -> DataFrame:
+    """(path, at, size) of all byte ranges, dealt over tasks; with whole files as `content` if only Spark can read them."""
+    files = spark.read.format("binaryFile").load(path)
+    some = files.select("path").head()
+    try:
+        if some:
+            _opened(some["path"])
+    except (pa.ArrowInvalid, OSError):
+        return files.select("path", F.lit(0).cast("long").alias("at"), F.col("length").alias("size"), "content")
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(RANGE).cast("long"))
+    return (files.select("path", "length", F.explode(starts).alias("at"))
+            .select("path", "at", F.least(F.col("length") - F.col("at"), F.lit(RANGE)).alias("size"))
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def token_counts(spark: SparkSession, path: str, end: int, dtype: str = "<u2") -> DataFrame:
     """(document, block, row, start, n_tokens) of every document, numbered from 0 through the sorted files of `path`.
 
     `block` and `row` say where the document ends; n_tokens includes the end id. Ids after the
     last end id are a last document without one. Empty files and folders add nothing.
-    A file is read whole by one task, so a stream is best kept in blocks of some
-    ten megabytes; Spark reads none of over 2 GB.
+    Files may have any size. Only in stores that pyarrow can't open does one task read
+    a whole file, of at most 2 GB, through Spark.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    ends = files.mapInArrow(_ends(dtype, end), "block string, row long, end long, before long, closes boolean")
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    # One row for each file.
-    blocks = (ends.filter("closes").select("block", F.col("end").alias("size"), F.col("row").alias("documents"), "before")
+    ends = _ranges(spark, path).mapInArrow(
+        _ends(dtype, end), "block string, at long, row long, end long, before long, closes boolean")
+    order = Window.orderBy("block", "at")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    ranges = (ends.filter("closes")
+              .select("block", "at", F.col("end").alias("size"), F.col("row").alias("documents"), "before")
               .withColumn("first", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
               .withColumn("number", F.coalesce(F.sum("documents").over(earlier), F.lit(0)))
+              .withColumn("skipped", F.coalesce(F.sum("documents").over(within), F.lit(0)))
               .withColumn("open", F.when(F.col("documents") > 0, F.col("first") + F.col("before")))
               .withColumn("open", F.coalesce(F.last("open", ignorenulls=True).over(earlier), F.lit(0)))
-              .withColumn("final", F.lead("block").over(Window.orderBy("block")).isNull())
-              .select("block", "first", "number", "open", "final"))
+              .withColumn("final", F.lead("block").over(order).isNull())
+              .select("block", "at", "first", "number", "skipped", "open", "final"))
     start = F.when(F.col("row") == 0, F.col("open")).otherwise(F.col("first") + F.col("before"))
-    return (ends.join(blocks, "block").withColumn("start", start)
+    return (ends.join(ranges, ["block", "at"]).withColumn("start", start)
             .withColumn("n_tokens", F.col("first") + F.col("end") - F.col("start"))
             .filter("not closes or (final and n_tokens > 0)")
-            .select((F.col("number") + F.col("row")).alias("document"), "block", "row", "start", "n_tokens"))
+            .select((F.col("number") + F.col("row")).alias("document"), "block",
+                    (F.col("skipped") + F.col("row")).alias("row"), "start", "n_tokens"))

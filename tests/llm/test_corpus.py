@@ -246,6 +246,21 @@ def test_token_counts_stitch_blocks(spark, tmp_path):
     assert [(r.document, r.start, r.n_tokens) for r in got] == [(0, 0, 3), (1, 3, 2), (2, 5, 1), (3, 6, 5), (4, 11, 1)]
 
 
+def test_token_counts_of_a_file_of_over_two_gigabytes(spark, tmp_path):
+    size, ends = 2**30 + 5000, [5, 2**22 - 1, 2**22, 2**23 + 1, 2**30 + 3]
+    with open(tmp_path / "a block", "wb") as file:  # zeros that take no disk, but for the end ids
+        file.truncate(2 * size)
+        for at in ends:
+            file.seek(2 * at)
+            file.write(b"\7\0")
+    (tmp_path / "b").write_bytes(b"\1\0\7\0")
+    got = token_counts.token_counts(spark, str(tmp_path), end=7).orderBy("document").collect()
+    starts = [0, *(at + 1 for at in ends)]
+    assert [(r.document, r.start, r.n_tokens) for r in got] == [
+        (i, a, b - a) for i, (a, b) in enumerate(zip(starts, [*starts[1:], size + 2]))]
+    assert [r.row for r in got] == [0, 1, 2, 3, 4, 0]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.integers(-9, 10, (900, 12))
