@@ -210,8 +210,25 @@ def maybe_among(ids: DataFrame):
     return among(F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The first document of each group of near duplicates, in one row.
+
+    Of rows that repeat doc_id and text one stays, and so it does of equal texts without a doc_id.
+    """
+    found = judged_rows(docs)
+    dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_dropped")).distinct()
+    same = (F.col("_key") == F.col("_dropped")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return (docs.withColumn("_key", F.xxhash64("text")).join(dropped, same, "left_anti")
+            .dropDuplicates(["doc_id", "_key"]).select(docs.columns))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """For every row its (doc_id, n_shingles, component_id, kept).
+    """For every row its (doc_id, n_shingles, component_id, kept), as judged_rows gives them."""
+    return judged_rows(docs, shingle_words, similarity).drop("text_key")
+
+
+def judged_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
+    """For every row its (doc_id, text_key, n_shingles, component_id, kept); text_key is the text's hash.
 
     Words are separated by white space, A-Z read as a-z. Documents whose sets
     of distinct shingles have at least `similarity` are linked; component_id is
@@ -271,8 +288,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     found = connected_components(links)
     placed = nodes.select(*same, "node").join(found, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component"))
-    return (profiles.select("doc_id", *same).join(placed, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return (profiles.select("doc_id", "text_key", *same).join(placed, same, "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))
 
 
