@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 LEARNING_RATE = 0.1
 MAX_DEPTH = 5            # at most 2^5 = 32 leaves per tree
 ROUNDS = 100
-FIT_PARTITIONS = 32
+ROWS_PER_PARTITION = 50_000
 MAX_BINS = 255
 SEED = 42
 
@@ -47,15 +47,19 @@ def fit(train: DataFrame, features: Sequence[str], min_leaf: int, rounds: int =
 
     The training rows are persisted for the duration of the fit (the trees
     make many passes) and released afterwards; a lost block is recomputed
-    from its lineage. They are dealt and ordered by their values: the trees
-    choose their splits on a sample taken per partition, so a fixed layout
-    makes the model independent of how ``train`` is partitioned.
+    from its lineage. They are dealt and ordered by their values into as many
+    partitions as their number asks for: the trees choose their splits on a
+    sample taken per partition, so this layout makes the model independent of
+    how ``train`` is partitioned and of the cluster's size. A fit is thousands
+    of short stages, so few rows stay in few tasks.
     """
     columns = [*features, label]
-    rows = train.select(*columns).repartition(FIT_PARTITIONS, *columns).sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    n = train.count()
+    if not n:
+        raise ValueError("the training split is empty")
+    rows = (train.select(*columns).repartition(-(-n // ROWS_PER_PARTITION), *columns)
+            .sortWithinPartitions(*columns).persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        if rows.isEmpty():
-            raise ValueError("the training split is empty")
         return pipeline(features, min_leaf, rounds, seed, label).fit(rows)
     finally:
         rows.unpersist()

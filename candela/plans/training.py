@@ -28,7 +28,7 @@ from candela.sources.validate import require_columns, require_time_column
 
 LAG_SETTINGS = dict(lags=5, rth=True, test_days=1.0, threshold=0.5, min_leaf=100)
 EXTENDED_SETTINGS = dict(lags=5, test_days=1.0, threshold=0.55, min_leaf=200)
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 NON_FEATURES = {"symbol", "ts", "date", "y", "fut_ret", "next_ts", "split"}
 
 
