@@ -24,6 +24,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def scaled_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
+    """The rows whose `embedding` is whole and finite, with x: its components times `scale`, rounded down."""
+    x = F.transform("embedding", lambda v: v.cast("double"))
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return embeddings.filter(finite).withColumn("x", F.transform(x, lambda v: F.floor(scale * v))).drop("embedding")
+
+
 def spread_buckets(df: DataFrame) -> int:
     """How many buckets split one hot group: a few per shuffle partition."""
     return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
