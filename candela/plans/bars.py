@@ -9,7 +9,7 @@ from candela.functions import clock
 from candela.operators import filters, series
 from candela.plans.common_sql import (CANDLES_CTE, NY, RTH_PREDICATE, RUNNING, UTC_DATE, W,
                                       lag_features_ctes, lag_names, rolling)
-from candela.session import use_utc
+from candela.session import materialise, use_utc
 from candela.sources.candles import CANDLE_COLUMNS, read_candles
 
 KEY = ["symbol", "ts"]
@@ -140,7 +140,8 @@ def extended_features(spark: SparkSession, root: str, lags: int = series.DEFAULT
 def liquid_candles(spark: SparkSession, root: str,
                    min_median_volume: float = filters.DEFAULT_MIN_MEDIAN_VOLUME,
                    min_price: float = filters.DEFAULT_MIN_PRICE) -> DataFrame:
-    return filters.liquidity_filter(candles(spark, root), min_median_volume, min_price)
+    # Medians, series positions and rows all start from the candles, so these are stored once.
+    return filters.liquidity_filter(materialise(candles(spark, root)), min_median_volume, min_price)
 
 
 def extended_training_set(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS,

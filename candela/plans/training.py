@@ -1,7 +1,7 @@
 """Model jobs: fit boosted trees on the training sets, score holdouts, save
 models and reports, walk forward through the days, compare run settings.
 
-Training rows are checkpointed once into the cluster's checkpoint folder, so
+Training rows are written once into the cluster's checkpoint folder, so
 the fit, the scoring and the reports read the same materialised rows and a
 lost executor never replays the feature windows. Independent fits (folds,
 settings) are submitted from a few driver threads; each is an ordinary
@@ -20,8 +20,8 @@ from candela.models import gbt
 from candela.operators import indicators, metrics, series, splits
 from candela.operators.dedup import latest_per_key
 from candela.plans import bars, landed
-from candela.plans.folds import materialise, run_rows, run_settings
-from candela.session import job_dir
+from candela.plans.folds import run_rows, run_settings
+from candela.session import job_dir, materialise
 from candela.sources import sinks
 from candela.sources.candles import read_bars
 from candela.sources.validate import require_columns, require_time_column
@@ -294,7 +294,7 @@ def extended_training_job(spark: SparkSession, root: str) -> DataFrame:
 
 def lag_grid_search(spark: SparkSession, root: str, parallel: int = PARALLEL_FITS) -> DataFrame:
     """Fit and evaluate one lag model per stored run setting."""
-    c = bars.candles(spark, root)
+    c = materialise(bars.candles(spark, root))
     settings = [r for r in run_settings(spark, root) if r.flavor == "lag"]
 
     def run(r):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -44,3 +44,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job under the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back, cutting its lineage.
+
+    Unlike a checkpoint of rows, the table is columnar, so later steps read only the columns they need.
+    """
+    path = job_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
