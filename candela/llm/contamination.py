@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.tables import documents, stored
+from candela.llm.tables import documents, packed, stored
 
 WINDOW = 13
 #: Posting lists that are intersected before the word-by-word check: those of a phrase's rarest words.
@@ -84,16 +84,16 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     items without words match nothing. Columns with these names are replaced.
     """
     added = ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"]
-    rows = docs.drop(*added).withColumn("_doc", F.xxhash64("doc_id", "text"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("_doc"), packed(docs, added))
     phrases = stored(benchmark_phrases(items, window), "phrases")
     vocabulary = phrases.select(F.explode("words").alias("word")).distinct()
-    index = stored(word_index(rows.select(F.col("_doc").alias("doc"), "text"), vocabulary), "postings")
+    index = stored(word_index(rows.select(F.col("_doc").alias("doc"), F.col("row.text").alias("text")), vocabulary), "postings")
     of_phrase = phrases.select("phrase", F.size("words").alias("length"), "items")
     found = (phrase_matches(index, phrases).distinct().join(sent(of_phrase), "phrase")
              .groupBy(F.col("doc").alias("_of"))
              .agg(F.sort_array(F.collect_list(F.struct("start", "length", "phrase", "items"))).alias("_found")))
     return (rows.join(found, F.col("_doc") == F.col("_of"), "left")
-            .withColumn("_words", split_words(F.coalesce("text", F.lit(""))))
+            .withColumn("_words", split_words(F.coalesce("row.text", F.lit(""))))
             .withColumn("_hits", F.expr("""filter(coalesce(_found, array()),
                 h -> xxhash64(slice(_words, h.start + 1, h.length)) = h.phrase)"""))
             .withColumn("n_words", F.expr("""cast(size(_words) - if(_words[0] = '', 1, 0)
@@ -105,7 +105,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
             .withColumn("n_items", F.size("_items").cast("long"))
             .withColumn("items_sha256", F.sha2(F.array_join("_items", ","), 256))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (TOLERATED * F.col("n_hit") >= F.col("n_words")))
-            .drop("_doc", "_of", "_found", "_words", "_hits", "_items"))
+            .select("row.*", *added))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.tables import documents, numbered, spread_buckets
+from candela.llm.tables import documents, numbered, packed, spread_buckets
 from candela.session import job_dir
 
 BLOCK_ROWS = 8
@@ -102,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     once: when a source runs out, the others share its slots by their weights.
     Null is a source of its own. An empty table gives an empty one.
     """
-    rows = docs.drop(*COLUMNS).withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    rows = docs.select("doc_id", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
+                       packed(docs, COLUMNS))
     size = F.count(F.lit(1))
     weight = F.pow(F.col("rows"), F.lit(FLATTENING))
     if weights:
@@ -124,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
               .join(slots, (F.col("_source") == F.col("_of")) & (F.expr(f"_block div {LISTED}") == F.col("_part")))
               .withColumn("mix_slot", F.expr(f"_slots[cast(_block % {LISTED} as int)]"))
               .withColumn("mix_row", F.expr(f"cast(_rank % {block_rows} as int)"))
-              .drop("_source", "_of", "_part", "_slots", "_rank", "_block"))
+              .select("row.*", *COLUMNS))
     return placed.repartitionByRange("mix_slot", "mix_row").sortWithinPartitions("mix_slot", "mix_row")
 
 

@@ -8,9 +8,10 @@ are skipped. What a posting list brings together is compared on signatures and
 confirmed on the full shingle sets.
 
 A posting list is not expanded into pairs. Its best-connected document is its
-hub, and the others are compared with the hub. Those that the hub does not link
-are then compared with the rest of the hub's group, in blocks spread over
-tasks, each of which returns a spanning forest of its links.
+hub, and the others are compared with the hub. Documents meet several hubs, so
+most copies are connected by then. Those that are still apart from a hub are
+compared with the rest of its group, in blocks spread over tasks, each of which
+returns a spanning forest of its links.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from candela.llm import wordhash
 from candela.llm.components import connected_components
-from candela.llm.tables import documents, stored
+from candela.llm.tables import documents, packed, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -154,7 +155,7 @@ def _partners(needed: int):
 
 
 def _cells(group: DataFrame) -> DataFrame:
-    """Rows (hub, node, linked, ...) dealt to cells (hub, i, j) in which each document that its hub doesn't link
+    """Rows (hub, node, linked, ...) dealt to cells (hub, i, j) in which each document apart from its hub
     (open) meets every other document of the group. Groups without such documents have no cells."""
     blocks = (group.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("linked")).alias("n_open"))
               .filter("n > 1 and n_open > 0")
@@ -217,9 +218,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     found = judged_rows(docs)
     dropped = found.filter(~F.col("kept")).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_dropped")).distinct()
-    same = (F.col("_key") == F.col("_dropped")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return (docs.withColumn("_key", F.xxhash64("text")).join(dropped, same, "left_anti")
-            .dropDuplicates(["doc_id", "_key"]).select(docs.columns))
+    same = (F.col("key") == F.col("_dropped")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("key"), packed(docs)).join(dropped, same, "left_anti")
+            .dropDuplicates(["doc_id", "key"]).select("row.*"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -276,9 +277,13 @@ def judged_rows(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity:
                .select("hub", "node", "text", "hub_text")
                .mapInArrow(_confirmed(shingle_words, percent), "hub long, node long, linked boolean"))
     judged = stored(checked.filter("linked").distinct(), "judged")
-    group = (close.join(judged, ["hub", "node"], "left")
-             .select("hub", "node", F.coalesce("linked", F.lit(False)).alias("linked")))
-    # Documents that their hub doesn't link meet the others of its group: first by signature, then those that agree by text.
+    # What the hubs have connected, by whatever way, needs no further comparison.
+    known = stored(connected_components(judged.select(F.col("hub").alias("a"), F.col("node").alias("b"))), "connected")
+    group = stored(
+        close.select("hub", "node").join(known, "node", "left")
+        .join(known.select(F.col("node").alias("hub"), F.col("component").alias("of_hub")), "hub", "left")
+        .select("hub", "node", F.coalesce(F.col("component") == F.col("of_hub"), F.lit(False)).alias("linked")), "groups")
+    # Documents apart from their hub meet the others of its group: first by signature, then those that agree by text.
     partners = stored(_cells(group).join(signed, "node").groupBy("hub", "i", "j")
                       .applyInArrow(_partners(needed), "hub long, node long").distinct(), "partners")
     further = (_cells(group.join(partners, ["hub", "node"])).join(signed, "node")

@@ -147,7 +147,8 @@ def quality_score(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     """Learn from all texts of `docs` and the labels of some; the result scores the column text from 0 to 1.
 
     Only the text is an input of a score. Null and empty texts get the score of
-    a text without words. Null labels are not used.
+    a text without words. Null labels are not used. Rows that repeat a doc_id each take
+    its label, and count towards training_rows.
     """
     spark = docs.sparkSession
     vectors = word_vectors(docs)
@@ -158,9 +159,10 @@ def quality_score(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     def pool(texts: pa.Array) -> pa.Array:
         return pa.array([v.tobytes() for v in pooled(texts, shared.value)], pa.binary())
 
-    # At most training_rows small rows.
+    # At most training_rows small rows, in one order however the documents are partitioned.
     known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("quality", F.arrow_udf(pool, "binary")("text").alias("x")).collect())
+             .select("doc_id", "quality", F.arrow_udf(pool, "binary")("text").alias("x"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "x").limit(training_rows).collect())
     x = np.array([np.frombuffer(r["x"]) for r in known]).reshape(-1, DIMENSIONS)
     net = fit_network(x, np.array([float(r["quality"]) for r in known]))
 

@@ -13,7 +13,7 @@ from bisect import bisect_left, insort
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.tables import documents, numbered, spread_buckets
+from candela.llm.tables import documents, numbered, packed, spread_buckets
 
 SHARDS = 16
 #: Items per shard that the packing plans with. Groups under a shard's 512th part travel in parcels.
@@ -85,8 +85,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, bucket: Column | None
     spark = docs.sparkSession
     parcels = shards * PARCELS_PER_SHARD
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.drop("shard", "slot").withColumns({
-        "_a": F.xxhash64(text), "_b": F.crc32(text), "_bytes": F.octet_length(text).cast("long") + 1})
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(spread_buckets(docs))) if bucket is None else bucket
+    rows = docs.select(
+        F.xxhash64(text).alias("_a"), F.crc32(text).alias("_b"), (F.octet_length(text).cast("long") + 1).alias("_bytes"),
+        bucket.alias("_of"), F.struct(*(order or [F.col("doc_id")])).alias("_order"), packed(docs, ("shard", "slot")))
     groups = rows.groupBy("_a", "_b").agg(F.sum("_bytes").alias("_bytes"))
     total = rows.agg(F.sum("_bytes")).first()[0] or 0
     large = F.col("_bytes") > total // parcels
@@ -102,10 +104,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, bucket: Column | None
     dealt = (rows.withColumn("_parcel", F.pmod("_a", F.lit(parcels)))
              .join(F.broadcast(single), ["_a", "_b"], "left")
              .join(F.broadcast(mixed), "_parcel", "left")
-             .withColumn("shard", F.coalesce("_single", "_mixed"))
-             .drop("_a", "_b", "_bytes", "_parcel", "_single", "_mixed"))
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(spread_buckets(docs))) if bucket is None else bucket
-    return numbered(dealt, ["shard"], bucket, order or [F.col("doc_id")], "slot")
+             .select("row", F.coalesce("_single", "_mixed").alias("shard"), "_of", "_order"))
+    return numbered(dealt.withColumnRenamed("_of", "place"), ["shard"], F.col("place"), [F.col("_order")], "slot").select(
+        "row.*", "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed(docs: DataFrame, without: Iterable[str] = ()) -> Column:
+    """All columns of `docs` but some as one column, `row`, so that an operator's own names can't clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in without]).alias("row")
+
+
 def scaled_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """The rows whose `embedding` is whole and finite, with x: its components times `scale`, rounded down."""
     x = F.transform("embedding", lambda v: v.cast("double"))

@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,42 +23,53 @@ from candela.llm.tables import documents
 from candela.session import job_dir
 
 END_OF_DOCUMENT = 2
-#: Encoded chunks that a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Encoded pieces that a worker remembers before it starts afresh.
+REMEMBERED = 600_000
 FILE_OPTIONS = {
     "compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size": str(1 << 20),
     "parquet.dictionary.page.size": str(1 << 20), "parquet.writer.version": "PARQUET_2_0",
 }
-# White space as Unicode defines it. Byte-level vocabularies split texts only at or inside it
-# or between other characters, never across a change from a visible character to white space.
+# White space as Unicode defines it. Byte-level vocabularies never merge a letter or digit with a mark or
+# white space after it, so a text can be cut there: white space, marks, then letters and digits make a piece.
 _WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+PIECES = re.compile(f"[{_WHITE}]*(?:[^\\w{_WHITE}]|_)*[^\\W_]+|[{_WHITE}]*(?:[^\\w{_WHITE}]|_)+|[{_WHITE}]+")
 
 
-class ChunkEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct chunk of text once."""
+class PieceEncoder:
+    """Encodes texts with a byte-level tokenizer, each distinct piece of text once."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [CHUNKS.findall(t or "") for t in texts]
+        split = [None if t and any(s in t for s in self.special) else PIECES.findall(t or "") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({c for chunks in split for c in chunks if c not in self.known})
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        new = list({c for pieces in split if pieces for c in pieces if c not in self.known})
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, "<u4").tobytes()
+        return [self._whole(t) if pieces is None else b"".join(map(self.known.__getitem__, pieces))
+                for t, pieces in zip(texts, split)]
+
+    def _whole(self, text: str) -> bytes:
+        """A text that names a special token, which may stand inside a piece."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(definition: str) -> PieceEncoder:
+    """The encoder of this Python worker: what one task has encoded, later ones know."""
+    return PieceEncoder(definition)
 
 
 def _encoded(definition, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = ChunkEncoder(definition.value), 0
+        encoder, before = piece_encoder(definition.value), 0
         stop = np.array([end], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 256):

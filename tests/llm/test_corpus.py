@@ -106,6 +106,45 @@ def test_passages_that_hold_a_common_phrase_are_found(spark):
     assert {(r.doc_id, r.source_id) for r in got} == {(i + 1, i) for i in range(1, 60, 2)}
 
 
+def test_exact_repeats_are_found_behind_an_edited_copy(spark):
+    """The first copy of each passage differs too much from the others, which equal each other."""
+    rng = random.Random(9)
+    fresh = lambda n: [f"x{rng.randrange(10**6)}" for _ in range(n)]
+    rows, wanted = [], set()
+    for i in range(0, 600, 3):
+        passage = fresh(50 + i % 20)
+        edited = list(passage)
+        for at in range(rng.randrange(9, 16), len(passage), 17):
+            edited[at] = "edited"
+        rows += [(i, " ".join(fresh(20) + edited + fresh(9))), (i + 1, " ".join(fresh(15) + passage + fresh(5))),
+                 (i + 2, " ".join(passage))]
+        wanted.add(i + 2)
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert wanted <= {r.doc_id for r in got}
+    assert all(r.source_id // 3 == r.doc_id // 3 for r in got)
+
+
+def test_very_long_texts_share_passages(spark):
+    long = " ".join(f"w{i}" for i in range(300_000))
+    rows = [(1, long), (2, "short " + " ".join(f"w{i}" for i in range(299_000, 299_080))), (3, long[:-7] + " end")]
+    got = {(r.doc_id, r.source_id) for r in repeated_passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(2, 1), (3, 1)}
+
+
+def test_columns_of_the_caller_survive(spark):
+    names = ["_a", "_bytes", "_bucket", "_parcel", "_source", "_block", "_rank", "_doc", "_words", "_found", "_hits", "_items",
+             "_key", "_of", "row", "key", "place", "_size", "_order"]
+    rows = [(i, f"text number {i} of ten", "s", *[f"{n}{i}" for n in names]) for i in range(10)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in [
+        ("doc_id", "long"), ("text", "string"), ("source", "string"), *[(n, "string") for n in names]]))
+    items = spark.createDataFrame([(1, "text number")], "item_id long, text string")
+    for result in (sharding.shard_documents(docs), mixing.mix_sources(docs), contamination.contamination(docs, items),
+                   near_duplicates.without_near_duplicates(docs)):
+        assert result.columns[:len(docs.columns)] == docs.columns
+        assert sorted(map(tuple, result.select(docs.columns).collect())) == rows
+
+
 def test_shards_hold_equal_texts_and_sizes(docs):
     got = sharding.shard_documents(docs, shards=4).collect()
     assert len(got) == docs.count()
@@ -219,6 +258,26 @@ def test_personal_data_parsers():
                      "phone": ["+1 (555) 010-9999"], "url": ["https://x.example/y?z=1"], "account": ["AB12345678"]}
 
 
+def test_base_kinds_equal_plain_patterns():
+    """Random strings of the characters that matter, made up for the test."""
+    base = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+            "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+            "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub(r"\D", "", m)) <= 19
+                     and personal_data.luhn(re.sub(r"\D", "", m))),
+            "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub(r"\D", "", m)) <= 15)}
+    rng, machine, seen = random.Random(4), personal_data.anchors(), collections.Counter()
+    for size in [*range(60)] * 60 + [20_000]:
+        text = "".join(rng.choices("0123456789 -.+()@ax\n\u00e9", [9] * 10 + [6, 4, 6, 3, 1, 1, 3, 3, 2, 1, 1], k=size))
+        text += rng.choice(["", "4111 1111 1111 1111", " +49 30 901820", "a.b@c-d.example", "10.20.30.40"])
+        found = personal_data.find_personal_data(text, machine)
+        for kind, (pattern, valid) in base.items():
+            want = [m.span() for m in re.finditer(pattern, text) if valid(m.group())]
+            got = [tuple(x) for x in found.get(kind, [])]
+            assert set(want) <= set(got), (kind, text)
+            seen[kind] += len(want)
+    assert min(seen[k] for k in base) > 100
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
     definition = tokens.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -228,7 +287,6 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     tokens.write_tokens(rows, definition, str(tmp_path / "t"))
     got = tokens.read_tokens(spark, str(tmp_path / "t")).orderBy("start").collect()
     plain = Tokenizer.from_str(definition)
-    plain.encode_special_tokens = True
     texts = {r.doc_id: r.text for r in rows.collect()}
     start = 0
     for r in got:
@@ -261,6 +319,31 @@ def test_token_counts_of_a_file_of_over_two_gigabytes(spark, tmp_path):
     assert [r.row for r in got] == [0, 1, 2, 3, 4, 0]
 
 
+def test_flat_tokens_find_their_documents_whatever_the_file_splits(spark, docs, tmp_path, monkeypatch):
+    rows = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
+    rows.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    encoder = tokens.piece_encoder(tokens.tokenizer_definition())
+    want = {r.doc_id: len(encoder.encode([r.text])[0]) // 4 + 1 for r in rows.collect()}
+    real, bytes_a_task = token_counts.token_counts, "spark.sql.files.maxPartitionBytes"
+
+    def with_other_splits(*args):
+        spark.conf.set(bytes_a_task, "2000")
+        return real(*args)
+
+    monkeypatch.setattr(token_counts, "token_counts", with_other_splits)
+    try:
+        got = token_counts.flat_document_tokens(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset(bytes_a_task)
+    assert {r.doc_id: r.n_tokens for r in got} == want and len(got) == len(want)
+
+
+def test_tables_without_documents_give_no_tokens(spark, empty, tmp_path):
+    empty.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tokens.token_files(spark, str(tmp_path)).count() == 0
+    assert token_counts.flat_document_tokens(spark, str(tmp_path)).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.integers(-9, 10, (900, 12))
@@ -288,6 +371,9 @@ def test_quality_learns_from_other_documents(spark):
     held = [r for r in got if r.held and r.text]
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in held]) > 0.95
     assert all(0 <= r.score <= 1 for r in got)
+    again = quality.quality_score(table.select("doc_id", "text").repartition(7), table.select("doc_id", "quality").repartition(5))
+    assert [r.s for r in table.orderBy("doc_id").select(again.alias("s")).collect()] == [
+        r.score for r in sorted(got, key=lambda r: r.doc_id)]
     assert [r.held for r in got[:50]] == [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(50)]
 
 
