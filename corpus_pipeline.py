@@ -40,10 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Give every document a shard and a slot in it. Slots follow the order of `docs` if it is read from files."""
     try:
-        placed = docs.withColumns({"_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index")})
+        docs.select("_metadata.row_index")
     except AnalysisException:  # rows that come from no file have no order
         return sharding.shard_documents(docs)
-    return sharding.shard_documents(placed, bucket=F.col("_file"), order=[F.col("_place")]).drop("_file", "_place")
+    return sharding.shard_documents(docs, bucket=F.col("_metadata.file_name"), order=[F.col("_metadata.row_index")])
 
 
 STAGES = [
