@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.session import job_dir, use_utc
 from candela.sources import landed
+from candela.sources.csv_candles import read_csv_text
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -28,8 +29,12 @@ def load_landed_bars_strict(spark: SparkSession, root: str,
 
     Raises ValueError when no file is accepted.
     """
-    lines = _lines(spark, root)
-    q = quarantine_dir or job_dir(spark, "quarantine")
+    return strict_bars(_lines(spark, root), quarantine_dir)
+
+
+def strict_bars(lines: DataFrame, quarantine_dir: str | None = None) -> DataFrame:
+    """Strict load of landed lines, from whatever source they come."""
+    q = quarantine_dir or job_dir(lines.sparkSession, "quarantine")
     files = landed.file_time_columns(lines)
     files.where(F.col("strict_column").isNull()).select("file_name", "n_lines") \
          .write.mode("errorifexists").parquet(f"{q}/rejected_files")
@@ -48,6 +53,24 @@ def load_landed_bars_lenient(spark: SparkSession, root: str,
     return landed.load_lenient(lines)
 
 
+def csv_bars(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Strict load of CSV files (line_id, line_no, datetime, date, ...) whose headers may differ.
+
+    Columns are matched by name. Each file lies in a folder ``file_name=...`` that keeps its landed name.
+    """
+    use_utc(spark)
+    lines = read_csv_text(spark, path, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                          ignoreTrailingWhiteSpace=False)
+    decoded = lambda c: F.url_decode(F.regexp_replace(c, "[+]", "%2B"))
+    # The folder's name is escaped once as a partition value and once in the file's address.
+    landed_name = decoded(decoded(F.regexp_extract("file_name", "/file_name=([^/]*)/", 1)))
+    for c in landed.TIME_CANDIDATES:
+        if c not in lines.columns:
+            lines = lines.withColumn(c, F.lit(None).cast("string"))
+    return strict_bars(lines.withColumns({"file_name": landed_name, "line_id": F.col("line_id").cast("long"),
+                                          "line_no": F.col("line_no").cast("int")}), quarantine_dir)
+
+
 LOADERS = {"strict": load_landed_bars_strict, "lenient": load_landed_bars_lenient}
 
 

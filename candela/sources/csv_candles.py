@@ -16,6 +16,8 @@ first, since Spark resolves ``Date`` and ``date`` alike.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +29,30 @@ LENIENT_CANDIDATES = ["Datetime", "datetime", "Date", "date", "index"]
 OHLCV = ["open", "high", "low", "close", "volume"]
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """(path, header): the first line of every file under ``path``."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_at"))
+    # Within a task lines are numbered in reading order, and one task reads a file's beginning.
+    return lines.where("_start = 0").groupBy("path").agg(F.min_by("value", "_at").alias("header"))
+
+
+def read_csv_text(spark: SparkSession, path: str, **options) -> DataFrame:
     """Every column as text, plus the source file's name in ``file_name``.
 
-    Reading fails if a file orders its columns unlike the first.
+    Files may order their columns differently or lack some: there is one scan for
+    each distinct header, and the scans are united by column name, whatever its
+    case. A missing column is NULL. ``options`` go to the CSV reader.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("enforceSchema", False).csv(path)
-    return raw.withColumn("file_name", F.col("_metadata.file_path"))
+    reader = spark.read.options(header=True, inferSchema=False, enforceSchema=False, **options)
+    alike: dict[str, list[str]] = {}
+    for r in file_headers(spark, path).orderBy("header", "path").collect():  # one row for each file
+        alike.setdefault(r.header, []).append(unquote(r.path))
+    if not alike:
+        raise FileNotFoundError(f"no CSV files under {path}")
+    scans = [reader.csv(files).withColumn("file_name", F.col("_metadata.file_path")) for files in alike.values()]
+    return union_candles(*scans)
 
 
 def _ordered(df: DataFrame, candidates: list[str]) -> list[str]:
