@@ -35,6 +35,7 @@ VOLUME_FRAME = 60        # rows in the rolling volume statistics
 VOLUME_MIN_COUNT = 10    # non-null volumes needed for them
 RVOL_FRAME = 20          # rows in the relative-volume mean
 BURSTS = (3, 5)          # multi-bar return horizons
+SEQUENCE_STEPS = 60      # earlier rows in a training sequence
 LAG_FAMILIES = ("ret", "range", "vol", "volz")
 DEFAULT_CHUNK_ROWS = 100_000
 # Helper columns that :func:`chunked` adds around a build.
@@ -219,6 +220,24 @@ def extended_training_set(df: DataFrame, lags: int = DEFAULT_LAGS,
     return out.dropna(subset=[c for c in out.columns if c not in CHUNK_COLUMNS])
 
 
+def sequence_training_set(df: DataFrame, steps: int = SEQUENCE_STEPS, layout: Layout = WHOLE) -> DataFrame:
+    """The ``steps`` rows before each candle as ordered lists, oldest first, with fut_ret and y.
+
+    ret_seq, range_seq, vol_seq and volz_seq hold what the lag features take single values of.
+    Candles with fewer rows before them, a missing value in a list or no fut_ret are dropped.
+    """
+    base = {"ret": "_s_ret", "range": "_s_range", "vol": "volume", "volz": "_s_volz"}
+    df = (df.transform(add_bar_return, "_s_ret", layout=layout).transform(add_hl_range, "_s_range")
+          .transform(add_volume_zscore, "_s_volz", layout=layout).transform(add_direction_label, layout))
+    # Lists leave missing values out, so a complete one has as many entries as steps.
+    before = series_window(layout).rowsBetween(-steps, -1)
+    df = df.withColumns({f"{family}_seq": F.collect_list(column).over(before) for family, column in base.items()})
+    complete = F.col("fut_ret").isNotNull()
+    for family in base:
+        complete &= F.size(f"{family}_seq") == steps
+    return _drop_temp(df.where(complete), "_s_ret", "_s_range", "_s_volz")
+
+
 def lookback_rows(lags: int = DEFAULT_LAGS) -> int:
     """Earlier rows a chunk must see: the volume frame behind the deepest lag."""
     return max(VOLUME_FRAME - 1 + lags, RVOL_FRAME - 1, max(BURSTS), lags + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions import clock
-from candela.operators import filters, series
+from candela.operators import filters, grid, series, splits
 from candela.plans.common_sql import (CANDLES_CTE, NY, RTH_PREDICATE, RUNNING, UTC_DATE, W,
                                       lag_features_ctes, lag_names, rolling)
 from candela.session import materialise, use_utc
@@ -132,6 +132,21 @@ def lag_training_set(spark: SparkSession, root: str, lags: int = series.DEFAULT_
     return lag_rows(base, lags)
 
 
+def sequence_training_set(spark: SparkSession, root: str, steps: int = series.SEQUENCE_STEPS,
+                          test_days: float = 1.0) -> DataFrame:
+    """Regular-hours training rows for sequence models: the bars before each bar as lists, split in time."""
+    # The first entry's volume z-score looks back a whole volume frame.
+    rows = series.chunked(rth_candles(spark, root), lambda d, lay: series.sequence_training_set(d, steps, lay),
+                          steps + series.VOLUME_FRAME, CHUNK_ROWS)
+    columns = [*KEY, *[f"{family}_seq" for family in series.LAG_FAMILIES], "fut_ret", "y"]
+    return splits.tag_split(materialise(rows.select(*columns)), test_days)
+
+
+def regular_minute_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every symbol's regular sessions without gaps: one row back is one minute back."""
+    return grid.minute_grid(rth_candles(spark, root))
+
+
 def extended_features(spark: SparkSession, root: str, lags: int = series.DEFAULT_LAGS) -> DataFrame:
     return by_chunks(candles(spark, root),
                      lambda d, lay: series.extended_features(d, lags, lay), lags, day_open=True)
@@ -323,3 +338,36 @@ ets AS (SELECT * FROM labelled WHERE COLUMNS(*) IS NOT NULL)"""
 
 EXTENDED_TRAINING_SET_SQL = f"""WITH {extended_training_set_sql()}
 SELECT * FROM ets"""
+
+_BEFORE = "OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING)"
+
+SEQUENCE_TRAINING_SET_SQL = f"""WITH {CANDLES_CTE}, rth AS (SELECT * FROM candles WHERE {RTH_PREDICATE}),
+{lag_features_ctes("rth")[1:]},
+seqs AS (
+  SELECT symbol, ts, list(ret) {_BEFORE} AS ret_seq, list(hl_range) {_BEFORE} AS range_seq,
+         list(volume) {_BEFORE} AS vol_seq, list(volz) {_BEFORE} AS volz_seq, fut_ret,
+         count(ret) {_BEFORE} AS n1, count(hl_range) {_BEFORE} AS n2, count(volume) {_BEFORE} AS n3,
+         count(volz) {_BEFORE} AS n4
+  FROM lagged),
+complete AS (SELECT * FROM seqs WHERE least(n1, n2, n3, n4) = 60 AND fut_ret IS NOT NULL)
+SELECT symbol, ts, ret_seq, range_seq, vol_seq, volz_seq, fut_ret,
+       CAST(CASE WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y,
+       CASE WHEN ts <= (SELECT max(ts) FROM complete) - INTERVAL 1 DAY THEN 'train' ELSE 'test' END AS split
+FROM complete"""
+
+REGULAR_MINUTE_GRID_SQL = f"""WITH {CANDLES_CTE},
+kept AS (
+  SELECT *, date_trunc('minute', ts) AS minute, CAST({NY} AS DATE) AS day FROM candles WHERE {RTH_PREDICATE}
+  QUALIFY row_number() OVER (PARTITION BY symbol, date_trunc('minute', ts) ORDER BY ts DESC) = 1),
+grid AS (
+  SELECT symbol, (day + INTERVAL 570 MINUTE + i * INTERVAL 1 MINUTE) AT TIME ZONE 'America/New_York' AS minute
+  FROM (SELECT DISTINCT symbol, day FROM kept), range(391) r(i)),
+filled AS (
+  SELECT g.symbol, g.minute, k.ts IS NULL AS is_filled, k.open, k.high, k.low, k.close, k.volume,
+         last_value(k.close IGNORE NULLS) OVER (PARTITION BY g.symbol ORDER BY g.minute) AS known
+  FROM grid g LEFT JOIN kept k ON g.symbol = k.symbol AND g.minute = k.minute)
+SELECT symbol, minute AS ts, CASE WHEN is_filled THEN known ELSE open END AS open,
+       CASE WHEN is_filled THEN known ELSE high END AS high, CASE WHEN is_filled THEN known ELSE low END AS low,
+       CASE WHEN is_filled THEN known ELSE close END AS close, CASE WHEN is_filled THEN 0 ELSE volume END AS volume,
+       is_filled
+FROM filled"""

@@ -119,6 +119,18 @@ def per_symbol_signal_summary(spark: SparkSession, root: str) -> DataFrame:
         F.when(n_sig > 0, F.sum(F.when(on, F.col("fut_ret")))).alias("sum_fut_ret"))
 
 
+def ensemble_vote(spark: SparkSession, root: str) -> DataFrame:
+    """All runs that scored a bar vote on it, each with its own threshold; more than half of them make a signal.
+
+    fut_ret and y are the direction over all candles, NULL where the bar has none.
+    """
+    votes = threshold_signal(spark, root).groupBy("symbol", "ts").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count_if(F.col("pred") == 1).cast("long").alias("n_votes"))
+    labels = by_chunks(candles(spark, root), lambda d, lay: series.add_direction_label(d, lay))
+    return (votes.withColumn("pred", (2 * F.col("n_votes") > F.col("n_runs")).cast("int"))
+            .join(labels.select("symbol", "ts", "fut_ret", "y"), ["symbol", "ts"], "left"))
+
+
 def per_symbol_profit(spark: SparkSession, root: str) -> DataFrame:
     """Long-signal returns per symbol over all runs, to spot symbols that carry a strategy."""
     on = F.col("pred") == 1
@@ -380,3 +392,14 @@ SELECT s.ts, s.symbol, {", ".join("l." + c for c in lag_names(5))},
 FROM scored s JOIN model_runs r ON r.run_id = s.run_id
 JOIN lag_rows l ON l.symbol = s.symbol AND l.ts = s.ts AND l.rth = r.rth
 WHERE s.run_id = 1"""
+
+ENSEMBLE_VOTE_SQL = f"""WITH {CANDLES_CTE},
+labels AS (SELECT symbol, ts, lead(close) OVER (PARTITION BY symbol ORDER BY ts) / nullif(close, 0) - 1 AS fut_ret
+           FROM candles),
+latest AS (SELECT * FROM model_scores
+           QUALIFY row_number() OVER (PARTITION BY run_id, symbol, ts ORDER BY scored_at DESC, score_id DESC) = 1),
+votes AS (SELECT symbol, ts, count(*) AS n_runs, count(*) FILTER (proba >= threshold) AS n_votes
+          FROM latest JOIN model_runs USING (run_id) GROUP BY symbol, ts)
+SELECT v.symbol, v.ts, n_runs, n_votes, CAST(2 * n_votes > n_runs AS INTEGER) AS pred, fut_ret,
+       CAST(CASE WHEN l.symbol IS NULL THEN NULL WHEN fut_ret > 0 THEN 1 ELSE 0 END AS INTEGER) AS y
+FROM votes v LEFT JOIN labels l ON v.symbol = l.symbol AND v.ts = l.ts"""

@@ -112,7 +112,7 @@ def lag_training_job(spark: SparkSession, root: str, lags: int = 5, rth: bool =
                      out_dir: str | None = None) -> DataFrame:
     """Fit, score and report the lag model; writes predictions, model and metrics."""
     h, model = _fit_lag(spark, root, lags, rth, test_days, min_leaf)
-    return _report_lag(spark, h, model, lags, rth, test_days, threshold,
+    return report_lag(spark, h, model, lags, rth, test_days, threshold,
                        out_dir or job_dir(spark, "lag_training_job"))
 
 
@@ -130,10 +130,10 @@ def landed_bars_training_job(spark: SparkSession, root: str, loader: str = "leni
                        ["open", "high", "low", "close", "volume"])
     h = candle_holdout(c, s["lags"], s["rth"], s["test_days"])
     model = gbt.fit(h.train, h.features, s["min_leaf"])
-    return _report_lag(spark, h, model, s["lags"], s["rth"], s["test_days"], s["threshold"], out)
+    return report_lag(spark, h, model, s["lags"], s["rth"], s["test_days"], s["threshold"], out)
 
 
-def _report_lag(spark: SparkSession, h: Holdout, model, lags: int, rth: bool, test_days: float,
+def report_lag(spark: SparkSession, h: Holdout, model, lags: int, rth: bool, test_days: float,
                 threshold: float, out: str) -> DataFrame:
     scored = materialise(scored_holdout(h, model, threshold))
     preds = scored.select("ts", "symbol", *h.features, "y", "pred", "proba", "fut_ret")
