@@ -29,8 +29,20 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: dict[str, str],
     long = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(i).alias("_column"), F.col(c).cast("double").alias("_v"))
         for i, c in enumerate(values)])).alias("_x")).select(*by, "_x.*").where("_v IS NOT NULL")
-    counts = (long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_at", F.signum("_v") * F.log1p(F.abs("_v"))))
+    counts = long.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    medians = medians_of_counts(counts, by, list(values.values()), buckets)
+    groups = df.groupBy(*by).agg(*extra) if extra else df.select(*by).distinct()
+    return groups.join(medians, by, "left")
+
+
+def medians_of_counts(counts: DataFrame, by: Sequence[str], names: Sequence[str],
+                      buckets: int = MEDIAN_BUCKETS) -> DataFrame:
+    """Exact medians of counted values: ``_c`` times the value ``_v`` in column number ``_column`` of each group.
+
+    ``names`` holds the output name of every column number.
+    """
+    group = [*by, "_column"]
+    counts = counts.withColumn("_at", F.signum("_v") * F.log1p(F.abs("_v")))
     spans = counts.groupBy(*group).agg(F.min("_at").alias("_least"), F.max("_at").alias("_most"),
                                        F.sum("_c").alias("_n"))
     width = F.col("_most") - F.col("_least")
@@ -51,7 +63,5 @@ def exact_medians(df: DataFrame, by: Sequence[str], values: dict[str, str],
         holds = (F.col(rank) > F.col("_last") - F.col("_c")) & (F.col(rank) <= F.col("_last"))
         return F.max(F.when((F.col("_column") == i) & holds, F.col("_v")))
 
-    medians = ranked.groupBy(*by).agg(*[((ranked_at(i, "_low") + ranked_at(i, "_high")) / 2).alias(out)
-                                        for i, out in enumerate(values.values())])
-    groups = df.groupBy(*by).agg(*extra) if extra else df.select(*by).distinct()
-    return groups.join(medians, by, "left")
+    return ranked.groupBy(*by).agg(*[((ranked_at(i, "_low") + ranked_at(i, "_high")) / 2).alias(out)
+                                     for i, out in enumerate(names)])

@@ -1,109 +1,56 @@
-"""A bar table keyed by (symbol, ts) that batches are merged into.
+"""A bar table that batches of deliveries are merged into.
 
-A merge appends the batch's deliveries; reading keeps the latest delivery per
-key (latest ``fetched_at``, then highest ``bar_id``). That reduction is a max,
-so batches may come in any order or twice, and nothing stored is ever
-rewritten: a merge that stops midway loses nothing, and repeating it completes
-it. Rows are partitioned by a hash bucket of the symbol, so work on a few
-symbols reads only their buckets.
-
-Every ``compact_after`` merges, the latest rows are written to a new version.
-It takes over once it is complete; older versions stay until whoever owns the
-folder removes them.
+Each batch is one part of a partitioned Parquet table, and reading keeps the
+latest delivery of every bar (latest ``fetched_at``, then highest ``bar_id``).
+So batches may come in any order, and repeating one replaces its own part.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators.dedup import latest_per_key
 from candela.sources.candles import DELIVERY_ORDER, KEY, PRICE_COLUMNS, keyed_bars
 
-STORE_VALUES = PRICE_COLUMNS + ["fetch_id"]
 STORE_COLUMNS = KEY + PRICE_COLUMNS + ["bar_id", "fetch_id", "fetched_at"]
 STORE_SCHEMA = ("symbol string, ts timestamp, open double, high double, low double, close double, "
-                "adj_close double, volume double, bar_id long, fetch_id long, fetched_at timestamp, bucket int")
-SYMBOL_BUCKETS = 64
-COMPACT_AFTER = 100
-
-
-def _file_system(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+                "adj_close double, volume double, bar_id long, fetch_id long, fetched_at timestamp, part string")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _file_system(spark, path)
-    return fs.exists(p)
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """For folders that the caller made itself."""
-    fs, p = _file_system(spark, path)
-    fs.delete(p, True)
-
-
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders under ``path`` whose first write was completed, in order."""
-    fs, p = _file_system(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
-    return sorted(n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def new_version(number: int) -> str:
-    """A folder name that sorts by ``number`` and that no earlier attempt has used."""
-    return f"{number:012d}-{uuid.uuid4().hex[:8]}"
+def replace_parts(rows: DataFrame, path: str, part: str = "part") -> None:
+    """Write ``rows`` to the table at ``path``, in place of what the same values of ``part`` held before."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
 
 
 class BarStore:
-    def __init__(self, spark: SparkSession, path: str, row_filter=None, buckets: int = SYMBOL_BUCKETS,
-                 compact_after: int = COMPACT_AFTER):
+    def __init__(self, spark: SparkSession, path: str, row_filter=None):
         self.spark = spark
         self.path = path
         self.row_filter = row_filter
-        self.buckets = buckets
-        self.compact_after = compact_after
-        self.merges = 0
-
-    def bucket(self):
-        return F.pmod(F.hash(F.col("symbol")), F.lit(self.buckets))
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The latest delivery of every key, of some symbol buckets only if given. Empty before the first merge."""
-        versions = complete_versions(self.spark, self.path)
-        if versions:
-            rows = self.spark.read.schema(STORE_SCHEMA).parquet(f"{self.path}/{versions[-1]}")
-        else:
-            rows = self.spark.createDataFrame([], STORE_SCHEMA)
-        if buckets is not None:
-            rows = rows.where(F.col("bucket").isin(buckets))
-        return latest_per_key(rows, KEY, DELIVERY_ORDER, STORE_VALUES).select(*STORE_COLUMNS)
 
-    def candles(self, buckets: list[int] | None = None) -> DataFrame:
-        return self.read(buckets).select(*KEY, *PRICE_COLUMNS)
-
-    def _write(self, rows: DataFrame, version: str) -> None:
-        # A symbol's days go to different tasks, so a busy symbol is written by many.
-        (rows.select(*STORE_COLUMNS).withColumn("bucket", self.bucket())
-             .repartition("bucket", F.to_date("ts"))
-             .write.mode("append").partitionBy("bucket").parquet(f"{self.path}/{version}"))
-
-    def merge(self, batch: DataFrame) -> None:
-        """Add one batch of deliveries."""
+    def merge(self, batch: DataFrame, part: str | None = None) -> None:
+        """Add deliveries as the part named ``part``; without a name, each fetch in ``batch`` is a whole part."""
         new = keyed_bars(batch)
         if self.row_filter is not None:
             new = new.where(self.row_filter)
-        versions = complete_versions(self.spark, self.path)
-        self._write(new, versions[-1] if versions else new_version(0))
-        self.merges += 1
-        if self.merges % self.compact_after == 0:
-            self.compact()
+        name = F.col("fetch_id").cast("string") if part is None else F.lit(part)
+        rows = new.select(*STORE_COLUMNS, name.alias("part"))
+        # Ranges keep small parts in one file each and spread a large one over many tasks.
+        replace_parts(rows.repartitionByRange("part", "symbol", "ts"), self.path)
+
+    def read(self) -> DataFrame:
+        """The latest delivery of every bar; no rows before the first merge."""
+        if path_exists(self.spark, self.path):
+            rows = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        else:
+            rows = self.spark.createDataFrame([], STORE_SCHEMA)
+        return latest_per_key(rows, KEY, DELIVERY_ORDER, PRICE_COLUMNS + ["fetch_id"]).select(*STORE_COLUMNS)
 
-    def compact(self) -> None:
-        """Write the latest rows as a new version. No merge may run at the same time."""
-        versions = complete_versions(self.spark, self.path)
-        if versions:
-            self._write(self.read(), new_version(int(versions[-1].split("-")[0]) + 1))
+    def candles(self) -> DataFrame:
+        return self.read().select(*KEY, *PRICE_COLUMNS)

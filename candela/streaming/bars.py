@@ -1,10 +1,8 @@
-"""Bar deliveries read as a stream and merged into stores.
+"""Bar deliveries read as a stream, and sinks that may see a micro-batch twice.
 
-Every micro-batch goes through ``foreachBatch`` into a :class:`BarStore`
-merge. The merge is idempotent and order-free, so a micro-batch replayed
-after a restart from the checkpoint changes nothing, late rows are merged
-whenever they arrive, and nothing is dropped for lateness (no watermark:
-the store is keyed state on disk, not in the state store).
+Every micro-batch writes its own part of a table. A micro-batch that is replayed
+after a restart from the checkpoint replaces its part, and late rows are taken
+whenever they arrive (no watermark).
 """
 
 from __future__ import annotations
@@ -13,9 +11,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.sources.candles import keyed_bars
 from candela.sources.store import BarStore, path_exists
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: folders as they are, a single
@@ -41,51 +41,22 @@ def run_into(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoi
              available_now: bool = True):
     """Start ``stream`` into ``sink`` with a checkpoint; with ``available_now``
     process what is there and return when done."""
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
-        q = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    # A query keeps the settings it starts with; keyed state needs this store.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        q = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    if available_now:
         q.awaitTermination()
-        return q
-    return writer.start()
+    return q
 
 
 def keep_store(stream: DataFrame, store: BarStore, checkpoint: str, available_now: bool = True):
     """Merge every micro-batch of bar deliveries into ``store``."""
-    return run_into(stream, lambda df, _epoch: store.merge(df), checkpoint, available_now)
-
-
-class SymbolDerived:
-    """A table derived per symbol from a bar store, kept current per batch.
-
-    Rows are partitioned by the store's symbol buckets. After a batch is merged
-    into the store, only the buckets of the symbols it touched are read,
-    derived again and overwritten (dynamic partition overwrite), so a replayed
-    batch rewrites the same rows and the table always equals ``derive`` over
-    the whole store.
-    """
-
-    def __init__(self, spark: SparkSession, store: BarStore, path: str,
-                 derive: Callable[[DataFrame], DataFrame]):
-        self.spark, self.store, self.path, self.derive = spark, store, path, derive
-
-    def refresh(self, batch: DataFrame) -> None:
-        touched = [r[0] for r in keyed_bars(batch).select(self.store.bucket()).distinct().collect()]
-        if not touched:
-            return
-        out = self.derive(self.store.candles(touched)).withColumn("bucket", self.store.bucket())
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.path))
-
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):  # no batch has held a row yet
-            return self.derive(self.store.candles())
-        return self.spark.read.parquet(self.path).drop("bucket")
-
-
-def keep_store_and_derived(stream: DataFrame, store: BarStore, derived: SymbolDerived,
-                           checkpoint: str, available_now: bool = True):
-    """Merge every micro-batch into ``store``, then refresh ``derived``."""
-    def sink(df: DataFrame, _epoch: int) -> None:
-        store.merge(df)
-        derived.refresh(df)
-    return run_into(stream, sink, checkpoint, available_now)
+    return run_into(stream, lambda df, epoch: store.merge(df, f"batch-{epoch}"), checkpoint, available_now)

@@ -1,66 +1,40 @@
 """Live scoring: each arriving bar scored from its symbol's recent bars.
 
-State is the last ``history`` deliveries per symbol (one for each bar time),
-as many as the lag features look back. A micro-batch merges its deliveries
-into the state that the micro-batch before it left, computes lag features with
-the same window code as the batch jobs, scores the bars that arrived and writes
-them as its own output partition. The state it leaves is a new version, so a
-micro-batch that is replayed after a stop starts from the same state and gives
-the same scores. State is bounded by symbols x history.
+Spark's keyed state holds the bars that the lag features look back on. A micro-batch
+that is replayed after a stop starts from the same state and replaces its scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.models import gbt
 from candela.operators import metrics, series
-from candela.operators.dedup import latest_per_key
-from candela.sources.candles import CANDLE_COLUMNS, DELIVERY_ORDER, KEY, keyed_bars
-from candela.sources.store import STORE_COLUMNS, STORE_VALUES, complete_versions, new_version, remove_folder
-
-KEPT_STATES = 3
-
-
-class LiveScorer:
-    def __init__(self, spark: SparkSession, model_path: str, state_path: str, out_path: str,
-                 lags: int = 5, threshold: float = 0.5):
-        self.spark = spark
-        self.model = gbt.load(model_path)
-        self.state_path, self.out_path = state_path, out_path
-        self.lags, self.threshold = lags, threshold
-        self.history = series.lookback_rows(lags) + 1
-        self.written: list[str] = []
-
-    def _state_before(self, epoch: int) -> DataFrame | None:
-        earlier = [v for v in complete_versions(self.spark, self.state_path) if int(v.split("-")[0]) < epoch]
-        return self.spark.read.parquet(f"{self.state_path}/{earlier[-1]}") if earlier else None
-
-    def score_batch(self, batch: DataFrame, epoch: int) -> None:
-        new = keyed_bars(batch).select(*STORE_COLUMNS)
-        state = self._state_before(epoch)
-        rows = latest_per_key(new if state is None else state.unionByName(new), KEY, DELIVERY_ORDER, STORE_VALUES)
-        arrived = new.select(*KEY).distinct().withColumn("_new", F.lit(True))
-        flagged = (rows.select(*CANDLE_COLUMNS).join(arrived, KEY, "left")
-                   .withColumn("_new", F.coalesce("_new", F.lit(False))))
-        lag_cols = series.lag_columns(self.lags)
-        lagged = series.chunked(flagged, lambda d, lay: series.add_lag_features(d, self.lags, lay),
-                                series.lookback_rows(self.lags))
-        fresh = lagged.where("_new")
-        scored = gbt.score(self.model, fresh.dropna(subset=lag_cols)).select("symbol", "ts", "proba")
-        out = fresh.select("symbol", "ts").join(scored, ["symbol", "ts"], "left")
-        out = out.select("symbol", "ts", "proba",
-                         F.when(F.col("proba").isNotNull(),
-                                metrics.signal(F.col("proba"), self.threshold)).alias("pred"),
-                         F.lit(epoch).cast("long").alias("batch"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(self.out_path))
-        keep = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
-        newest = (rows.select(*STORE_COLUMNS).withColumn("_rank", F.row_number().over(keep))
-                  .where(F.col("_rank") <= self.history).drop("_rank"))
-        self.written.append(f"{self.state_path}/{new_version(epoch)}")
-        newest.write.parquet(self.written[-1])
-        # A replay needs the state before its batch; what this scorer wrote earlier can go.
-        while len(self.written) > KEPT_STATES:
-            remove_folder(self.spark, self.written.pop(0))
+from candela.sources.store import replace_parts
+from candela.streaming.bars import run_into
+from candela.streaming.history import CONTEXT_SCHEMA, FeatureContext, by_symbol, lag_features
+
+
+def score_stream(stream: DataFrame, model_path: str, out_path: str, checkpoint: str,
+                 lags: int = series.DEFAULT_LAGS, threshold: float = 0.5, available_now: bool = True):
+    """Score the bars of ``stream`` as they arrive into a table with one part for each micro-batch.
+
+    proba and pred are NULL for bars with too little history behind them.
+    """
+    model = gbt.load(model_path)
+    columns = series.lag_columns(lags)
+
+    def score_batch(context: DataFrame, epoch: int) -> None:
+        complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+        fresh = lag_features(context, lags).where("arrived").withColumn("_complete", complete)
+        scored = gbt.score(model, fresh.fillna(0.0, columns))
+        replace_parts(scored.select(
+            "symbol", "ts", F.when(F.col("_complete"), F.col("proba")).alias("proba"),
+            F.when(F.col("_complete"), metrics.signal(F.col("proba"), threshold)).alias("pred"),
+            F.lit(epoch).cast("long").alias("batch")), out_path, "batch")
+
+    recent = FeatureContext(lags, keep_rows=series.lookback_rows(lags) + 1)
+    return run_into(by_symbol(stream, recent, CONTEXT_SCHEMA), score_batch, checkpoint, available_now)

@@ -74,40 +74,63 @@ def test_live_scoring_scores_every_bar(spark, sf0001, tmp_path):
     assert out.where("proba IS NOT NULL AND pred IS NULL").count() == 0
 
 
-def test_derived_tables_follow_late_batches(spark, sf0001, tmp_path):
-    # Made-up arrival: deliveries land in two shuffled halves; results equal batch jobs.
-    from candela.operators import filters
-    from candela.streaming.bars import SymbolDerived, keep_store_and_derived
+def _land(source, landing, name):
+    landing.mkdir(exist_ok=True)
+    for f in source.glob("*.parquet"):
+        f.rename(landing / f"{name}-{f.name}")
+
+
+def test_medians_and_features_follow_late_batches(spark, sf0001, tmp_path):
+    # Made-up arrival: deliveries land in three shuffled parts, so most bars come late; results equal batch jobs.
     b = spark.read.parquet(f"{sf0001}/minute_bars.parquet")
-    halves = b.withColumn("_h", (F.rand(5) * 2).cast("int"))
-    landing = tmp_path / "landing"
-    for i in range(2):
-        halves.where(F.col("_h") == i).drop("_h").write.parquet(str(tmp_path / f"h{i}"))
-    landing.mkdir()
-    store = BarStore(spark, str(tmp_path / "store"), buckets=4)
-    derived = SymbolDerived(spark, store, str(tmp_path / "med"), filters.symbol_medians)
-    for i in range(2):
-        for f in (tmp_path / f"h{i}").glob("*.parquet"):
-            f.rename(landing / f"{i}-{f.name}")
-        keep_store_and_derived(read_stream(spark, str(landing)), store, derived,
-                               str(tmp_path / "ckpt"))
-    assert_same(derived.read().select("symbol", "n_bars", "median_volume", "median_close"),
-                duck(sf0001), bars.SYMBOL_MEDIANS_SQL)
+    b.withColumn("_h", (F.rand(5) * 3).cast("int")).write.partitionBy("_h").parquet(str(tmp_path / "parts"))
+    for i in range(3):
+        _land(tmp_path / "parts" / f"_h={i}", tmp_path / "landing", i)
+        stream = read_stream(spark, str(tmp_path / "landing"))
+        streams.keep_value_counts(stream, str(tmp_path / "counts"), str(tmp_path / "c1"))
+        streams.keep_lag_features(stream, str(tmp_path / "features"), str(tmp_path / "c2"))
+    assert_same(streams.counted_medians(spark, str(tmp_path / "counts")), duck(sf0001), bars.SYMBOL_MEDIANS_SQL)
+    assert_same(streams.latest_lag_features(spark, str(tmp_path / "features")), duck(sf0001), bars.LAG_FEATURES_SQL)
+
+
+def _bars_of(spark, lo, hi, close, fetch):
+    # Made-up bars of one symbol, a minute apart.
+    return spark.range(lo, hi).selectExpr(
+        "'A' AS symbol", "timestamp_seconds(1700000000 + 60 * id) AS ts", "100D AS open", "900D AS high", "1D AS low",
+        f"cast({close} AS double) AS close", "100D AS adj_close", "cast(1000 + id % 7 AS double) AS volume",
+        f"id + 100000 * {fetch} AS bar_id", f"{fetch}L AS fetch_id", f"timestamp_seconds(1800000000 + {fetch}) AS fetched_at")
+
+
+def test_late_bar_rewrites_only_what_it_reaches(spark, tmp_path):
+    # Made-up series over four days; closes are missing for 200 minutes after the late bar.
+    close = "CASE WHEN id BETWEEN 3001 AND 3200 THEN NULL ELSE 100 + id % 5 END"
+    every = _bars_of(spark, 0, 5760, close, 1)
+    late = every.where("bar_id = 103000")
+    for i, rows in enumerate((every.where("bar_id != 103000"), late)):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        _land(tmp_path / f"p{i}", tmp_path / "landing", i)
+        streams.keep_lag_features(read_stream(spark, str(tmp_path / "landing")), str(tmp_path / "f"), str(tmp_path / "c"))
+    written = {r.part: r["count"] for r in spark.read.parquet(str(tmp_path / "f")).groupBy("part").count().collect()}
+    assert written == {0: 5759, 1: 207}  # up to the next known close and the five rows behind it
+    from candela.operators import series
+    want = every.transform(series.add_lag_features).select("symbol", "ts", *series.lag_columns())
+    got = streams.latest_lag_features(spark, str(tmp_path / "f"))
+    rounded = lambda d: d.select("symbol", "ts", *[F.round(c, 9).alias(c) for c in series.lag_columns()])
+    assert rounded(got).exceptAll(rounded(want)).count() == 0 and got.count() == 5760
 
 
 def test_merge_that_stops_midway_loses_nothing(spark, sf0001, tmp_path):
     b = spark.read.parquet(f"{sf0001}/minute_bars.parquet")
-    store = BarStore(spark, str(tmp_path / "s"), compact_after=2)
-    store.merge(b.where("bar_id % 2 = 0"))
+    store = BarStore(spark, str(tmp_path / "s"))
+    store.merge(b.where("bar_id % 2 = 0"), "even")
     fails = b.where("bar_id % 2 = 1").withColumn(
         "close", F.when(F.col("bar_id") % 101 == 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("close")))
     with pytest.raises(Exception, match="stopped"):
-        store.merge(fails)
+        store.merge(fails, "odd")
     assert store.read().count() == b.where("bar_id % 2 = 0 AND symbol IS NOT NULL AND ts IS NOT NULL").select(
         "symbol", "ts").distinct().count()
-    # A new version that was never completed is passed over.
-    (tmp_path / "s" / "000000000009-stopped").mkdir()
-    store.merge(b.where("bar_id % 2 = 1"))
+    store.merge(b.where("bar_id % 2 = 1"), "odd")
+    store.merge(b.where("bar_id % 2 = 1"), "odd")
     assert_same(BarStore(spark, str(tmp_path / "s")).read(), duck(sf0001), UPSERT_SQL)
 
 
@@ -120,23 +143,41 @@ def test_stores_without_rows_are_empty_tables(spark, sf0001, tmp_path):
 
 
 def test_live_scores_survive_replays_and_older_deliveries(spark, tmp_path, monkeypatch):
-    # Made-up bars and a stand-in model whose score is the last close change.
+    # Made-up bars and a stand-in model whose score is the close.
     from candela.models import gbt
-    from candela.streaming.scoring import LiveScorer
+    from candela.streaming import scoring
     monkeypatch.setattr(gbt, "load", lambda path: None)
     monkeypatch.setattr(gbt, "score", lambda model, df: df.withColumn("proba", F.col("close") / 1000))
-    bars_of = lambda lo, hi, close, fetch: spark.range(lo, hi).selectExpr(
-        "'A' AS symbol", "timestamp_seconds(1700000000 + 60 * id) AS ts", "100D AS open", "900D AS high", "1D AS low",
-        f"{close} AS close", "100D AS adj_close", "cast(1000 + id % 7 AS double) AS volume",
-        f"id + 1000 * {fetch} AS bar_id", f"{fetch}L AS fetch_id", f"timestamp_seconds(1800000000 + {fetch}) AS fetched_at")
-    scorer = LiveScorer(spark, "", str(tmp_path / "state"), str(tmp_path / "out"))
-    scores = lambda batch: {r.ts: r.proba for r in spark.read.parquet(str(tmp_path / "out")).where(
-        f"batch = {batch}").collect()}
-    scorer.score_batch(bars_of(0, 100, "100D + id % 5", 2), 0)
-    scorer.score_batch(bars_of(100, 110, "100D + id % 5", 3), 1)
+    out, landing = str(tmp_path / "out"), tmp_path / "landing"
+
+    def arrive(i, rows):
+        rows.coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        _land(tmp_path / f"p{i}", landing, i)
+
+    def run():
+        scoring.score_stream(read_stream(spark, str(landing)), "", out, str(tmp_path / "checkpoint"))
+
+    def scores(batch):
+        return {r.ts: r.proba for r in spark.read.parquet(out).where(f"batch = {batch}").collect()}
+
+    arrive(0, _bars_of(spark, 0, 100, "100 + id % 5", 2))
+    run()
+    assert sum(p is not None for p in scores(0).values()) == 86  # row 9 has the first volume z-score, row 14 looks back on it
+    arrive(1, _bars_of(spark, 100, 110, "100 + id % 5", 3))
+    write = scoring.replace_parts
+
+    def stops_after_writing(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(scoring, "replace_parts", stops_after_writing)
+    with pytest.raises(Exception, match="stopped"):
+        run()
     first = scores(1)
     assert len(first) == 10 and None not in first.values()
-    scorer.score_batch(bars_of(100, 110, "100D + id % 5", 3), 1)
+    monkeypatch.setattr(scoring, "replace_parts", write)
+    run()
     assert scores(1) == first
-    scorer.score_batch(bars_of(100, 110, "500D", 1), 2)  # fetched before what is known
+    arrive(2, _bars_of(spark, 100, 110, "500", 1))  # fetched before what is known
+    run()
     assert scores(2) == first
