@@ -1 +1 @@
-"""Boosted-tree direction models on MLlib."""
+"""Tree models for the direction of the next bar."""
