@@ -62,3 +62,20 @@ def test_few_partitions_whatever_the_number_of_rows(spark, monkeypatch):
     model = boosting.fit_boosted_trees(rows, ["x"], "y", 20, 2, 0.1)
     assert max(used) <= spark.sparkContext.defaultParallelism
     assert rows.withColumn("p", model.probability()).where("(p > 0.5) != (y = 1)").isEmpty()
+
+
+def test_models_fitted_together_equal_single_ones_in_no_more_jobs(spark, monkeypatch):
+    jobs = []
+    summed = boosting._reduced
+    monkeypatch.setattr(boosting, "_reduced", lambda *a: jobs.append(1) or summed(*a))
+    rows = spark.range(4000).selectExpr("id", "double(id * 7919 % 101) as a", "double(id * 104729 % 97) as b").selectExpr(
+        "id", "a", "b", "int(a + b / 3 + id % 7 > 70) as y").localCheckpoint()
+    # The last one has too few rows for any split.
+    sets = [boosting.TrainingSet(rows, ["a", "b"], 20), boosting.TrainingSet(rows.where("id < 900"), ["b"], 50),
+            boosting.TrainingSet(rows.where("id < 30"), ["a"], 20)]
+    together = boosting.fit_together(sets, "y", 3, 0.1)
+    assert len(jobs) == 3 * boosting.DEPTH
+    for s, model in zip(sets, together):
+        alone = boosting.fit_boosted_trees(s.rows, s.features, "y", s.min_leaf, 3, 0.1)
+        assert [t.values.tolist() for t in model.trees] == [t.values.tolist() for t in alone.trees]
+        assert [t.tolist() for t in model.thresholds] == [t.tolist() for t in alone.thresholds]
