@@ -51,6 +51,11 @@ class Holdout:
         return self.rows.where(F.col("split") == "test")
 
 
+def holdout(rows: DataFrame, features: list[str], test_days: float) -> Holdout:
+    """Write ``rows`` once, then split them in time: the cutoff is read from the written rows, not from features built again."""
+    return Holdout(splits.tag_split(materialise(rows), test_days), features)
+
+
 def lag_holdout(spark: SparkSession, root: str, lags: int = 5, rth: bool = True,
                 test_days: float = 1.0) -> Holdout:
     require_columns(read_bars(spark, root))
@@ -59,15 +64,14 @@ def lag_holdout(spark: SparkSession, root: str, lags: int = 5, rth: bool = True,
 
 def candle_holdout(c: DataFrame, lags: int, rth: bool, test_days: float) -> Holdout:
     """Lag training rows over candles ``c``, split in time."""
-    tagged = materialise(splits.tag_split(run_rows(c, "lag", lags, rth), test_days))
-    return Holdout(tagged, series.lag_columns(lags))
+    return holdout(run_rows(c, "lag", lags, rth), series.lag_columns(lags), test_days)
 
 
 def extended_holdout(spark: SparkSession, root: str, lags: int = 5,
                      test_days: float = 1.0) -> Holdout:
     require_time_column(read_bars(spark, root))
-    rows = materialise(splits.tag_split(bars.extended_training_set(spark, root, lags), test_days))
-    return Holdout(rows, extended_feature_columns(rows.drop("split")))
+    rows = bars.extended_training_set(spark, root, lags)
+    return holdout(rows, extended_feature_columns(rows), test_days)
 
 
 def scored_holdout(h: Holdout, model, threshold: float) -> DataFrame:
@@ -186,7 +190,7 @@ def baseline_forest_job(spark: SparkSession, root: str, out_dir: str | None = No
     rows = series.chunked(c, lambda d, lay: series.add_horizon_label(series.add_lag_features(d, layout=lay), 5, lay),
                           lookahead=5).join(indicators.rsi(c), ["symbol", "ts"])
     rows = rows.select("symbol", "ts", *features, F.col("fut_ret5").alias("fut_ret"), F.col("y5").alias("y")).dropna()
-    h = Holdout(materialise(splits.tag_split(rows, 1.0)), features)
+    h = holdout(rows, features, 1.0)
     model = gbt.fit_forest(h.train, features)
     gbt.save(model, f"{out_dir or job_dir(spark, 'baseline_forest_job')}/model")
     scored = materialise(scored_holdout(h, model, 0.5))
@@ -308,10 +312,10 @@ def lag_grid_search(spark: SparkSession, root: str, parallel: int = PARALLEL_FIT
     settings = [r for r in run_settings(spark, root) if r.flavor == "lag"]
     most = {rth: max(r.lags for r in settings if bool(r.rth) == rth) for rth in {bool(r.rth) for r in settings}}
 
-    def holdout(r, rows):
+    def run_holdout(r, rows):
         features = series.lag_columns(r.lags)
         complete = rows.select("symbol", "ts", *features, "fut_ret", "y").dropna(subset=[*features, "fut_ret"])
-        return Holdout(materialise(splits.tag_split(complete, r.test_days)), features)
+        return holdout(complete, features, r.test_days)
 
     def evaluated(r, h, model):
         scored = materialise(scored_holdout(h, model, r.threshold))
@@ -320,7 +324,7 @@ def lag_grid_search(spark: SparkSession, root: str, parallel: int = PARALLEL_FIT
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         shared = dict(zip(most, pool.map(lambda rth: materialise(features_up_to(c, "lag", most[rth], rth)), most)))
-        holdouts = list(pool.map(lambda r: holdout(r, shared[bool(r.rth)]), settings))
+        holdouts = list(pool.map(lambda r: run_holdout(r, shared[bool(r.rth)]), settings))
         models = gbt.fit_each([(h.train, h.features, r.min_leaf) for r, h in zip(settings, holdouts)])
         results = list(pool.map(evaluated, settings, holdouts, models))
     return spark.createDataFrame(results, "run_id bigint, n_train bigint, n_test bigint, "

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candela.models import gbt
@@ -77,3 +78,10 @@ def test_model_is_independent_of_partitioning(spark):
     found = [[r.proba for r in gbt.score(gbt.fit(rows.repartition(n), ["a", "b"], 20, rounds=3), probe).collect()]
              for n in (2, 7)]
     assert found[0] == found[1]
+
+
+def test_training_rows_are_split_without_building_features_again(planted):
+    rows = planted.withColumn("n", F.row_number().over(Window.partitionBy("symbol").orderBy("ts")))
+    h = training.holdout(rows, ["x", "z", "n"], 1.0)
+    assert "Window" not in h.train._jdf.queryExecution().toString()
+    assert (h.train.count(), h.test.count()) == (2000, 1000)
