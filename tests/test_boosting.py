@@ -79,3 +79,14 @@ def test_models_fitted_together_equal_single_ones_in_no_more_jobs(spark, monkeyp
         alone = boosting.fit_boosted_trees(s.rows, s.features, "y", s.min_leaf, 3, 0.1)
         assert [t.values.tolist() for t in model.trees] == [t.values.tolist() for t in alone.trees]
         assert [t.tolist() for t in model.thresholds] == [t.tolist() for t in alone.thresholds]
+
+
+def test_models_fitted_together_share_few_partitions(spark):
+    sizes = [1000 * (m + 1) for m in range(9)]
+    rows = spark.range(20_000).selectExpr("cast(string(id) as binary) as block")
+    held = set()
+    for m, (n, place) in enumerate(zip(sizes, boosting._places(sizes, 12))):
+        held |= {(m, r.part) for r in rows.limit(n).select(place.alias("part")).distinct().collect()}
+    assert {part for _, part in held} == set(range(12))
+    # Every partition sends histograms of each model it holds: not 9 * 12.
+    assert len(held) <= 9 + 12
