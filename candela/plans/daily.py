@@ -38,14 +38,16 @@ def signals_after(candles: DataFrame, out: str, rounds: int = gbt.ROUNDS) -> Dat
     s = LAG_SETTINGS
     features = series.lag_columns(s["lags"])
     # Whole series: on a table bucketed by symbol these windows start without a shuffle.
-    rows = candles.transform(series.add_lag_features, s["lags"]).transform(series.add_direction_label)
+    # Written once: the latest candles, the split and the fit all read these rows.
+    rows = materialise(candles.transform(series.add_lag_features, s["lags"]).transform(series.add_direction_label)
+                       .select("symbol", "ts", "close", *features, "fut_ret", "y"))
     latest = materialise(rows.groupBy("symbol").agg(F.max(F.struct("ts", "close", *features)).alias("_last"))
                          .select("symbol", "_last.*"))
     if latest.isEmpty():
         return latest.select("symbol", "ts", "close", F.lit(None).cast("double").alias("proba"),
                              F.lit(None).cast("int").alias("pred"))
     complete = rows.dropna(subset=[*features, "fut_ret"])
-    holdout = Holdout(materialise(splits.tag_split(complete, s["test_days"])), features)
+    holdout = Holdout(splits.tag_split(complete, s["test_days"]), features)
     model = gbt.fit(holdout.train, features, s["min_leaf"], rounds)
     report_lag(candles.sparkSession, holdout, model, s["lags"], s["rth"], s["test_days"], s["threshold"], out)
     scored = gbt.score(model, latest.dropna(subset=features)).select("symbol", "proba")
