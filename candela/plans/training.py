@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.models import gbt
-from candela.operators import indicators, metrics, series, splits
+from candela.operators import filters, indicators, metrics, series, splits
 from candela.operators.dedup import latest_per_key
 from candela.plans import bars, landed
-from candela.plans.folds import features_up_to, run_rows, run_settings
+from candela.plans.folds import features_up_to, run_settings
 from candela.session import job_dir, materialise
 from candela.sources import sinks
 from candela.sources.candles import read_bars
@@ -63,8 +63,16 @@ def lag_holdout(spark: SparkSession, root: str, lags: int = 5, rth: bool = True,
 
 
 def candle_holdout(c: DataFrame, lags: int, rth: bool, test_days: float) -> Holdout:
-    """Lag training rows over candles ``c``, split in time."""
-    return holdout(run_rows(c, "lag", lags, rth), series.lag_columns(lags), test_days)
+    """Lag training rows over candles ``c``, split in time.
+
+    Positions in a series and its features both start from the candles, so these are
+    stored once, with the columns that the features need.
+    """
+    base = filters.rth_filter(c) if rth else c
+    stored = materialise(base.select("symbol", "ts", "high", "low", "close", "volume"))
+    features = series.lag_columns(lags)
+    rows = bars.lag_rows(stored, lags).select("symbol", "ts", *features, "fut_ret", "y")
+    return holdout(rows, features, test_days)
 
 
 def extended_holdout(spark: SparkSession, root: str, lags: int = 5,

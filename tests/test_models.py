@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candela.models import gbt
-from candela.plans import training
+from candela.plans import bars, training
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,10 @@ def test_training_rows_are_split_without_building_features_again(planted):
     h = training.holdout(rows, ["x", "z", "n"], 1.0)
     assert "Window" not in h.train._jdf.queryExecution().toString()
     assert (h.train.count(), h.test.count()) == (2000, 1000)
+
+
+def test_lag_holdout_reads_stored_candles_and_keeps_only_what_models_use(spark, sf0001):
+    h = training.lag_holdout(spark, sf0001)
+    assert h.rows.columns == ["symbol", "ts", *h.features, "fut_ret", "y", "split"]
+    want = bars.lag_training_set(spark, sf0001, rth=True).select(*h.rows.columns[:-1])
+    assert sorted(map(tuple, h.rows.drop("split").collect())) == sorted(map(tuple, want.collect()))
